@@ -463,3 +463,23 @@ BY_QUERY = {
     "late_row_impact": LATE_ROW_IMPACT,
     "hr_anomaly_zscore": HR_ANOMALY_ZSCORE,
 }
+
+STREAM_LATEST = _with(_NAMES, """
+vlog AS (
+  SELECT DISTINCT uid, timezone('UTC', time) AS time, avg, timezone('UTC', written_at) AS written_at, writer, batch_id
+  FROM series_log
+),
+newest AS (SELECT uid, time, avg FROM vlog
+           QUALIFY row_number() OVER (PARTITION BY uid ORDER BY time DESC, written_at DESC, writer DESC, batch_id DESC) = 1)""") + """
+SELECT w.subscriber, w.name, d.uid, n.time, n.avg AS hr
+FROM (SELECT DISTINCT subscriber, name FROM watchlists) w
+JOIN directory d ON w.name = d.name JOIN newest n ON d.uid = n.uid
+"""
+
+BY_QUERY.update({
+    "stream_window_stats": WINDOW_STATS,
+    "stream_window_sink": WINDOW_RECORDS,
+    "landed_window_stats": WINDOW_STATS,
+    "stream_batch_average": BATCH_AVERAGE,
+    "stream_latest": STREAM_LATEST,
+})
