@@ -38,71 +38,68 @@ def parse(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
-def _field(v: Column, name: str) -> Column:
+FIELDS = ("id", "hr", "time")
+
+
+def field_variant(v: Column, name: str) -> Column:
+    """The field as a variant (SQL null when absent or when ``v`` is not an object)."""
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def json_type(v: Column, name: str) -> Column:
-    """JSON type name of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE,
-    BOOLEAN, OBJECT<..>, ARRAY<..>, VOID for a JSON null, or null if absent."""
-    return F.schema_of_variant(_field(v, name))
+def json_type(fv: Column) -> Column:
+    """JSON type name of a field variant: STRING, BIGINT, DECIMAL(p,s),
+    DOUBLE, BOOLEAN, OBJECT<..>, ARRAY<..>, VOID for a JSON null, or null
+    when the field is absent."""
+    return F.schema_of_variant(fv)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def is_object(value: Column, v: Column) -> Column:
+    """Valid JSON whose text starts with ``{`` (after blanks) is an object."""
+    return v.isNotNull() & F.coalesce(value.rlike(r"^\s*\{"), F.lit(False))
 
 
-def string_field(v: Column, name: str) -> Column:
+def as_string(fv: Column, t: Column) -> Column:
     """The field when it is a JSON string, else null."""
-    return F.when(json_type(v, name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+    return F.when(t == "STRING", F.try_variant_get(fv, "$", "string"))
 
 
-def integer_field(v: Column, name: str) -> Column:
+def as_integer(fv: Column, t: Column) -> Column:
     """The field when it is a JSON integer within int range, else null."""
-    return F.when(json_type(v, name) == "BIGINT", F.try_variant_get(v, f"$.{name}", "int"))
+    return F.when(t == "BIGINT", F.try_variant_get(fv, "$", "int"))
 
 
-def time_field(v: Column, name: str = "time") -> Column:
+def as_time(fv: Column, t: Column) -> Column:
     """The field when it is text exactly ``yyyy-MM-dd HH:mm:ss``, as a UTC timestamp."""
-    text = string_field(v, name)
+    text = as_string(fv, t)
     return F.when(text.rlike(TIME_PATTERN), F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
 
 
-def is_number(v: Column, name: str) -> Column:
-    t = json_type(v, name)
-    return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
-
-
-def lenient_hr(v: Column, name: str = "hr") -> Column:
+def as_lenient_hr(fv: Column, t: Column) -> Column:
     """Heart rate from a JSON number or numeric text, truncated toward zero."""
-    t = json_type(v, name)
-    as_double = (
-        F.when(is_number(v, name), F.try_variant_get(v, f"$.{name}", "double"))
-        .when((t == "STRING") & F.try_variant_get(v, f"$.{name}", "string").rlike(NUMERIC_TEXT_PATTERN),
-              F.try_variant_get(v, f"$.{name}", "double"))
-    )
-    return as_double.try_cast("int")
+    number = t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
+    numeric_text = (t == "STRING") & F.try_variant_get(fv, "$", "string").rlike(NUMERIC_TEXT_PATTERN)
+    return F.when(number | numeric_text, F.try_variant_get(fv, "$", "double")).try_cast("int")
 
 
-def typed_corrupt(v: Column) -> Column:
+def corrupt(obj: Column, fields: dict[str, tuple[Column, Column]]) -> Column:
     """True when the value is not a JSON object, or a present, non-null
-    ``id``, ``hr`` or ``time`` field has the wrong type or form."""
-    def wrong(name: str, good: Column) -> Column:
-        t = json_type(v, name)
-        return t.isNotNull() & (t != "VOID") & good.isNull()
-    return (~is_object(v)) | wrong("id", string_field(v, "id")) \
-        | wrong("hr", integer_field(v, "hr")) | wrong("time", time_field(v, "time"))
+    ``id``, ``hr`` or ``time`` field has the wrong type or form.
+
+    ``fields`` maps each name to ``(json type, typed value)``.
+    """
+    flag = ~obj
+    for t, good in fields.values():
+        flag = flag | (t.isNotNull() & (t != "VOID") & good.isNull())
+    return flag
 
 
-def reject_reason(v: Column) -> Column:
+def reject_reason(obj: Column, id_t: Column, hr_t: Column, lenient_hr: Column) -> Column:
     """Why the lenient decode yields no usable reading, or null when it does."""
-    id_t = json_type(v, "id")
-    hr_t = json_type(v, "hr")
     return (
-        F.when(~is_object(v), F.lit("not_json"))
+        F.when(~obj, F.lit("not_json"))
         .when(id_t.isNull() | (id_t != "STRING"), F.lit("no_id"))
         .when(hr_t.isNull() | (hr_t == "VOID"), F.lit("no_hr"))
-        .when(lenient_hr(v, "hr").isNull(), F.lit("bad_hr"))
+        .when(lenient_hr.isNull(), F.lit("bad_hr"))
     )
 
 

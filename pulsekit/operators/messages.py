@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions import decode as D
+from pulsekit.sources.tables import spread_coarse
 
 SENSOR_TOPIC = "sensor"
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -32,23 +33,68 @@ def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None)
     return df.distinct()
 
 
+def decoded_fields(df: DataFrame, keep: Sequence[str], fields: list) -> DataFrame:
+    """``keep`` columns plus the decoded ``fields``.
+
+    The fields are emitted through a one-element ``inline`` (a Generate
+    node). Filters on decoded fields, such as "valid readings only", then
+    stay above it; a plain projection would let Catalyst push them below,
+    into the scan's task, and evaluate the whole JSON decode twice.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
+def staged(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Parse ``value`` once, then pull each field's variant and JSON type
+    once, as columns that the typed and lenient field expressions share."""
+    keep = list(dict.fromkeys(keep))
+    with_value = keep if "value" in keep else [*keep, "value"]
+    parsed = df.select(*with_value, D.parse(F.col("value")).alias("_v"))
+    pulled = parsed.select(*keep, D.is_object(F.col("value"), F.col("_v")).alias("_obj"),
+                           *[D.field_variant(F.col("_v"), n).alias(f"_{n}_v") for n in D.FIELDS])
+    return pulled.select(*keep, "_obj", *[f"_{n}_v" for n in D.FIELDS],
+                         *[D.json_type(F.col(f"_{n}_v")).alias(f"_{n}_t") for n in D.FIELDS])
+
+
+def _fv(name: str):
+    return F.col(f"_{name}_v"), F.col(f"_{name}_t")
+
+
+def typed_fields(with_corrupt: bool = False) -> list:
+    """Typed decode of a :func:`staged` frame: ``id, hr, time`` (+ ``corrupt``)."""
+    id_, hr, time = D.as_string(*_fv("id")), D.as_integer(*_fv("hr")), D.as_time(*_fv("time"))
+    out = [id_.alias("id"), hr.alias("hr"), time.alias("time")]
+    if with_corrupt:
+        checks = {"id": (F.col("_id_t"), id_), "hr": (F.col("_hr_t"), hr), "time": (F.col("_time_t"), time)}
+        out.append(D.corrupt(F.col("_obj"), checks).alias("corrupt"))
+    return out
+
+
+def lenient_fields(with_reason: bool = False) -> list:
+    """Lenient decode of a :func:`staged` frame: ``id, hr, time`` (+ ``reason``)."""
+    id_, hr, time = D.as_string(*_fv("id")), D.as_lenient_hr(*_fv("hr")), D.as_time(*_fv("time"))
+    out = [id_.alias("id"), hr.alias("hr"), time.alias("time")]
+    if with_reason:
+        out.append(D.reject_reason(F.col("_obj"), F.col("_id_t"), F.col("_hr_t"), hr).alias("reason"))
+    return out
+
+
+def decode(df: DataFrame, keep: Sequence[str], fields: list) -> DataFrame:
+    """``keep`` columns and decoded ``fields`` for a frame with a ``value`` column."""
+    return decoded_fields(staged(df, keep), list(dict.fromkeys(keep)), fields)
+
+
 def _decoded(messages: DataFrame, fields: list, topic: str | None, keep: Sequence[str]) -> DataFrame:
     src = messages if topic is None else messages.where(F.col("topic") == topic)
     keep_cols = list(dict.fromkeys(["partition", "offset", *keep]))
-    parsed = src.select(*keep_cols, D.parse(F.col("value")).alias("_v"))
-    out = parsed.select(*keep_cols, *fields)
-    return out.distinct()
+    src = spread_coarse(src.select(*dict.fromkeys([*keep_cols, "value"])))
+    return decode(src, keep_cols, fields).distinct()
 
 
 def typed_messages(messages: DataFrame, topic: str = SENSOR_TOPIC,
                    keep: Sequence[str] = ("arrival_ts",), with_corrupt: bool = False) -> DataFrame:
     """Distinct messages of ``topic`` with the typed fields ``id, hr, time``."""
-    v = F.col("_v")
-    fields = [D.string_field(v, "id").alias("id"), D.integer_field(v, "hr").alias("hr"),
-              D.time_field(v, "time").alias("time")]
-    if with_corrupt:
-        fields.append(D.typed_corrupt(v).alias("corrupt"))
-    return _decoded(messages, fields, topic, keep)
+    return _decoded(messages, typed_fields(with_corrupt), topic, keep)
 
 
 def typed_readings(messages: DataFrame, topic: str = SENSOR_TOPIC,
@@ -64,12 +110,7 @@ def valid_typed(df: DataFrame) -> DataFrame:
 def lenient_messages(messages: DataFrame, topic: str = SENSOR_TOPIC,
                      keep: Sequence[str] = ("arrival_ts",), with_reason: bool = False) -> DataFrame:
     """Distinct messages of ``topic`` with the coercing decode ``id, hr, time``."""
-    v = F.col("_v")
-    fields = [D.string_field(v, "id").alias("id"), D.lenient_hr(v, "hr").alias("hr"),
-              D.time_field(v, "time").alias("time")]
-    if with_reason:
-        fields.append(D.reject_reason(v).alias("reason"))
-    return _decoded(messages, fields, topic, keep)
+    return _decoded(messages, lenient_fields(with_reason), topic, keep)
 
 
 def lenient_readings(messages: DataFrame, topic: str = SENSOR_TOPIC,
@@ -94,12 +135,10 @@ def typed_decode(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
 
 def decode_rejects(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
     """Distinct messages the lenient decode cannot use, unchanged, with the reason."""
-    src = messages.where(F.col("topic") == topic)
-    v = D.parse(F.col("value"))
-    df = (src.select("partition", "offset", "arrival_ts", "value", v.alias("_v"))
-          .select("partition", "offset", "arrival_ts", "value", D.reject_reason(F.col("_v")).alias("reason"))
-          .where(F.col("reason").isNotNull()))
-    return df.distinct()
+    keep = ["partition", "offset", "arrival_ts", "value"]
+    src = spread_coarse(messages.where(F.col("topic") == topic).select(*keep))
+    reason = lenient_fields(with_reason=True)[-1]
+    return decode(src, keep, [reason]).where(F.col("reason").isNotNull()).distinct()
 
 
 def message_roundtrip(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:

@@ -408,14 +408,16 @@ FROM fw GROUP BY id, window_start HAVING count(*) FILTER (WHERE dropped) > 0
 HR_ANOMALY_ZSCORE = _with(_MSGS) + """,
 stats AS (
   SELECT v."partition", v."offset", v.id, v.time, v.hr,
-         count(p.hr)::BIGINT AS n_prior, avg(p.hr) AS mu, stddev_pop(p.hr) AS sd
+         count(p.hr)::BIGINT AS n_prior, sum(p.hr)::HUGEINT AS s1, sum(p.hr::HUGEINT * p.hr) AS s2
   FROM valid v LEFT JOIN valid p ON p.id = v.id AND p.time >= v.time - INTERVAL 600 SECOND AND p.time < v.time
   GROUP BY ALL
-)
+),
+spread AS (SELECT *, n_prior * s2 - s1 * s1 AS n2var FROM stats)
 SELECT "partition", "offset", id, time, hr, n_prior,
-       CASE WHEN n_prior >= 5 AND sd > 0 THEN (hr - mu) / sd END AS z,
-       coalesce(n_prior >= 5 AND sd > 0 AND abs((hr - mu) / sd) > 3, false) AS anomaly
-FROM stats
+       CASE WHEN n_prior >= 5 AND n2var > 0 THEN (hr::DOUBLE * n_prior - s1::DOUBLE) / sqrt(n2var::DOUBLE) END AS z,
+       coalesce(n_prior >= 5 AND n2var > 0
+                AND abs((hr::DOUBLE * n_prior - s1::DOUBLE) / sqrt(n2var::DOUBLE)) > 3, false) AS anomaly
+FROM spread
 """
 
 BY_QUERY = {

@@ -63,6 +63,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_coarse(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the session has cores.
+
+    A single large Parquet row group is read by one task; CPU-heavy per-row
+    work after it (JSON decoding) would then run serially. On a cluster
+    reading many files the scan already has thousands of tasks and this is
+    a no-op, so no shuffle of raw data is added there.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    want = min_tasks or spark.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The topic capture: one row per message as a consumer received it."""
     return read_table(spark, root, "sensor_messages")
