@@ -124,3 +124,33 @@ def test_history_latest_and_chart_points_agree(spark):
     assert payload.startswith('{"records":[{"uid":"a","hr":28,"time":"Mon, 01 Jan 2024 10:00:28 GMT"}')
     trailing = S.trailing(series, 10).select("time").collect()
     assert min(r["time"] for r in trailing) == t(10, 0, 18)
+
+
+def test_series_sink_upserts_and_expires(spark, scratch):
+    from pulsekit.sinks.series import read_series, write_series
+    table = f"{scratch}/series"
+    first = spark.createDataFrame([("a", t(10, 0), 70), ("a", t(10, 0, 2), 72), ("b", t(10, 0, 4), 90)],
+                                  "uid string, time timestamp, avg int")
+    write_series(first, table, "w0", 0, written_at=t(10, 0, 4))
+    write_series(first, table, "w0", 0, written_at=t(10, 0, 4))
+    fix = spark.createDataFrame([("a", t(10, 0), 75)], "uid string, time timestamp, avg int")
+    write_series(fix, table, "backfill-1", 0, written_at=t(11, 0))
+    now = {(r["uid"], r["time"]): r["avg"] for r in read_series(spark, table).collect()}
+    assert now == {("a", t(10, 0)): 75, ("a", t(10, 0, 2)): 72, ("b", t(10, 0, 4)): 90}
+    later = {(r["uid"], r["time"]) for r in read_series(spark, table, as_of=t(12, 0, 4)).collect()}
+    assert later == {("a", t(10, 0))}
+
+
+def test_feeds_merge_and_landed_readings(spark, scratch):
+    import os
+    from pulsekit.sources.tables import MESSAGE_SCHEMA
+    from pulsekit.streaming.topic import merge_feeds, read_landed_readings
+    a = spark.createDataFrame([(0, 0, "sensor", "1", "x", t(10, 0))], MESSAGE_SCHEMA)
+    b = spark.createDataFrame([(0, 1, "sensor", "2", "x", t(10, 0))], MESSAGE_SCHEMA)
+    assert merge_feeds(a, b, a).count() == 3
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w") as f:
+        f.write('{"id": "a", "time": "2024-01-01 10:00:00", "hr": 70}\n{"id": "a", "hr": "71"}\nnot json\n')
+    got = {(r["id"], r["hr"], r["corrupt"]) for r in read_landed_readings(spark, folder, False).collect()}
+    assert got == {(None, None, True), ("a", None, True), ("a", 70, False)}
