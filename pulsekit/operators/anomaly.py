@@ -44,13 +44,13 @@ def zscore(readings: DataFrame, prior_s: int = PRIOR_S, min_prior: int = MIN_PRI
     w = Window.partitionBy("id").orderBy("_sec").rangeBetween(-prior_s, -1)
     prior = per_sec.select("id", "time",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("n_prior"),
-                           F.sum(F.col("_s1").cast("decimal(38,0)")).over(w).alias("_p1"),
-                           F.sum(F.col("_s2").cast("decimal(38,0)")).over(w).alias("_p2"))
+                           F.sum("_s1").over(w).alias("_p1"), F.sum("_s2").over(w).alias("_p2"))
     joined = readings.join(prior, ["id", "time"])
     n = F.col("n_prior").cast("decimal(38,0)")
-    spread = n * F.col("_p2") - F.col("_p1") * F.col("_p1")      # n^2 * population variance, exact
+    p1, p2 = F.col("_p1").cast("decimal(38,0)"), F.col("_p2").cast("decimal(38,0)")
+    spread = n * p2 - p1 * p1      # n^2 * population variance, exact
     usable = (F.col("n_prior") >= min_prior) & (spread > 0)
-    z = F.when(usable, (F.col("hr").cast("double") * n.cast("double") - F.col("_p1").cast("double"))
+    z = F.when(usable, (F.col("hr").cast("double") * n.cast("double") - p1.cast("double"))
                / F.sqrt(spread.cast("double")))
     return joined.select("partition", "offset", "id", "time", "hr", "n_prior", z.alias("z"),
                          F.coalesce(F.abs(z) > z_limit, F.lit(False)).alias("anomaly"))

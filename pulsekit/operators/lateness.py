@@ -62,7 +62,7 @@ def window_stats_bounded(readings: DataFrame, lateness_s: int = LATENESS_S,
     windows already closed by the final watermark (greatest event time
     less the lateness)."""
     kept = drop_flags(readings, lateness_s).where(~F.col("dropped"))
-    horizon = readings.select(F.max("time")).scalar()
+    horizon = readings.groupBy().agg(F.max("time")).scalar()
     closes = F.timestamp_micros(F.unix_micros(horizon) - F.lit(lateness_s * MICROS))
     return windows.window_aggregate(kept, size, slide).where(F.col("window_end") <= closes)
 

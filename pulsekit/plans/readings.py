@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators import anomaly, averages, lateness, messages as M, profiles, windows
+from pulsekit.session import materialize
 from pulsekit.sources.tables import read_messages
 
 AS_OF = "2024-05-06 12:00:00"
@@ -83,7 +84,7 @@ def hourly_user_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def busiest_devices(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return profiles.busiest_devices(_typed(spark, root, keep=()), k)
+    return profiles.busiest_devices(materialize(_typed(spark, root, keep=())), k)
 
 
 def approx_hr_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -109,27 +110,27 @@ def stale_users(spark: SparkSession, root: str, as_of: str = AS_OF, silence_s: i
 def window_stats_watermark(spark: SparkSession, root: str, lateness_s: int = 120) -> DataFrame:
     """Sliding-window statistics under a lateness bound: late readings are
     dropped and only windows closed by the final watermark are emitted."""
-    return lateness.window_stats_bounded(_typed(spark, root), lateness_s)
+    return lateness.window_stats_bounded(materialize(_typed(spark, root)), lateness_s)
 
 
 def late_row_impact(spark: SparkSession, root: str, lateness_s: int = 120) -> DataFrame:
     """Which user windows a lateness bound would change, and by how much."""
-    return lateness.late_row_impact(_typed(spark, root), lateness_s)
+    return lateness.late_row_impact(materialize(_typed(spark, root)), lateness_s)
 
 
 def hr_anomaly_zscore(spark: SparkSession, root: str, prior_s: int = anomaly.PRIOR_S) -> DataFrame:
     """Readings far from the same user's readings in the preceding ten minutes."""
-    return anomaly.zscore(_typed(spark, root, keep=()), prior_s)
+    return anomaly.zscore(materialize(_typed(spark, root, keep=())), prior_s)
 
 
 def hr_ewma(spark: SparkSession, root: str, alpha: float = anomaly.ALPHA) -> DataFrame:
     """Exponentially smoothed heart rate per user in event-time order."""
-    out = anomaly.ewma(_typed(spark, root, keep=()), alpha)
+    out = anomaly.ewma(materialize(_typed(spark, root, keep=())), alpha)
     return out.select("partition", "offset", "id", "time", "hr", "seq", "ewma")
 
 
 def hr_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit a per-user robust model of normal heart rate (median and MAD) and
     score every reading with its robust z-score."""
-    readings_ = _typed(spark, root, keep=())
+    readings_ = materialize(_typed(spark, root, keep=()))
     return anomaly.robust_scores(readings_, anomaly.robust_model(readings_))

@@ -76,3 +76,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
         local = path[len("file:"):] if path.startswith("file:") else path
         os.makedirs(local, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a plan reads the same expensive intermediate (decoded
+    readings) several times: the rows are written to the shared checkpoint
+    folder, so later branches read them instead of decoding the JSON again,
+    and a lost executor does not force a recomputation from the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
