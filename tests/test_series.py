@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from pulsekit.operators import directory as Dir, series as S, watchlist as W
 from pulsekit.sources.tables import NAME_LIST_SCHEMA, REQUEST_SCHEMA, SERIES_LOG_SCHEMA, WATCHLIST_SCHEMA
 
