@@ -136,3 +136,20 @@ def test_foreach_writer_sees_every_row(spark, scratch):
     assert {"partition_id", "epoch_id"} <= set(seen.columns)
     want = windows.window_aggregate(M.typed_readings(src, keep=()))
     assert seen.select("id", "window_start").distinct().count() == want.count()
+
+
+def test_lateness_stream_emits_closed_windows_with_bounded_state(spark, scratch):
+    src, files = _split_capture(spark, scratch)
+    folder, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    _feed(files, folder, len(files))
+    query = jobs.start_window_stats(read_messages_stream(spark, TopicSource(folder=folder, per_trigger=1)), ck,
+                                    export_table=out, lateness="2 minutes", available_now=True)
+    jobs.await_all(spark)
+    emitted = spark.read.parquet(out)
+    everything = windows.window_aggregate(M.typed_readings(src, keep=()))
+    cols = ["id", "window_start"]
+    assert emitted.count() > 0
+    assert emitted.select(*cols).subtract(everything.select(*cols)).count() == 0
+    assert emitted.select(*cols).distinct().count() == emitted.count()
+    state_rows = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]]
+    assert max(state_rows) < everything.count()
