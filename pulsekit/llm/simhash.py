@@ -143,7 +143,7 @@ def _link_runs(frames: Iterator[pd.DataFrame], distance: int) -> Iterator[pd.Dat
         while len(at):
             at = at[at + gap < len(key)]
             at = at[key[at] == key[at + gap]]
-            near = at[np.bitwise_count(value[at] ^ value[at + gap]) <= distance]
+            near = at[np.bitwise_count((value[at] ^ value[at + gap]).view(np.uint64)) <= distance]
             unite(parent, near, near + gap)
             gap += 1
         member = np.flatnonzero(parent != np.arange(len(key)))
