@@ -114,7 +114,7 @@ def _pieces(sizes: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
         "block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))))
     begin = F.greatest("start", F.col("block") * BLOCK)
     uses = draw_slots(targets, limit).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
-    return cut.join(uses, ["source_no", "block"]).select(
+    return cut.join(uses.hint("merge"), ["source_no", "block"]).select(
         "row", (begin - F.col("start")).alias("first"), (F.least(end, (F.col("block") + 1) * BLOCK) - begin).alias("words"), "uses")
 
 

@@ -21,6 +21,9 @@ WORD = re.compile(r"[^\W\d_]+")
 LEAST_DOCS = 5
 #: Standard errors by which a word's mean grade must differ from the rest, to get a weight.
 LEAST_SIGNAL = 4.0
+#: Chance of a grade above 0 from which a document counts as toxic. Most toxic documents hold
+#: few toxic words, while ordinary ones rarely come near this.
+TOXIC_FROM = 0.3
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -69,7 +72,7 @@ def _incidence(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.repeat(np.arange(len(keys)), [len(k) for k in keys]), columns, words
 
 
-def fit_severity(keys: list[np.ndarray], grade: np.ndarray, l1: float = 0.0002, steps: int = 400) -> SeverityModel:
+def fit_severity(keys: list[np.ndarray], grade: np.ndarray, l1: float = 0.0001, steps: int = 400) -> SeverityModel:
     """Fit weights and thresholds by proximal gradient steps with an L1 penalty.
 
     Words that fewer than ``LEAST_DOCS`` documents hold, or whose documents have ordinary
@@ -132,7 +135,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Expected severity of every whole text.
 
     Returns one row per input row: ``doc_id``, ``severity`` (0 to the highest grade),
-    ``p_toxic`` (chance of a grade above 0) and ``toxic``, whether that is at least one half.
+    ``p_toxic`` (chance of a grade above 0) and ``toxic``, whether that is at least ``TOXIC_FROM``.
     Null and empty texts hold no words and score as such.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -144,7 +147,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         return pd.DataFrame({"severity": above.sum(1), "p_toxic": above[:, 0]})
 
     return docs.select("doc_id", of("text").alias("scored")).select(
-        "doc_id", "scored.severity", "scored.p_toxic", (F.col("scored.p_toxic") >= 0.5).alias("toxic"))
+        "doc_id", "scored.severity", "scored.p_toxic", (F.col("scored.p_toxic") >= TOXIC_FROM).alias("toxic"))
 
 
 def toxic_documents(docs: DataFrame, flags: DataFrame, sample: int = 10_000, grades: int = 3) -> DataFrame:
