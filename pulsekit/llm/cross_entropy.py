@@ -95,7 +95,7 @@ def score_documents(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     texts every byte counts as equally likely in the target model.
     """
     plain = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    marked = plain.join(target_ids.select("doc_id", F.lit(True).alias("hit")).distinct(), "doc_id", "left").select(
+    marked = plain.join(target_ids.select("doc_id", F.lit(True).alias("hit")).distinct().hint("merge"), "doc_id", "left").select(
         "text", F.coalesce("hit", F.lit(False)).alias("is_target"))
     counts = count_triples(marked).toPandas()
     triples = counts["triple"].to_numpy(np.int64)

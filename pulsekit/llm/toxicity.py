@@ -150,7 +150,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         "doc_id", "scored.severity", "scored.p_toxic", (F.col("scored.p_toxic") >= TOXIC_FROM).alias("toxic"))
 
 
-def toxic_documents(docs: DataFrame, flags: DataFrame, sample: int = 10_000, grades: int = 3) -> DataFrame:
+def toxic_documents(docs: DataFrame, flags: DataFrame, sample: int = 6_000, grades: int = 3) -> DataFrame:
     """Fit on at most ``sample`` flagged documents and score all: see ``score_severity``."""
     keys, toxic = flagged_sample(docs, flags, sample)
     return score_severity(docs, fit_severity(keys, grades_from_flags(keys, toxic, grades)))
