@@ -34,16 +34,22 @@ NUMBER_TYPES = ("BIGINT", "DOUBLE")
 
 
 def parse(value: Column) -> Column:
-    """JSON text to a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """JSON text as the first element of a variant array that a mark ends.
+
+    The parser ignores what follows a complete value. Inside an array such text
+    breaks the syntax or adds an element, which :func:`is_object` detects. An object
+    that repeats a key is not valid JSON here, as its meaning depends on the reader.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
 
 
 FIELDS = ("id", "hr", "time")
+END_MARK = "~"
 
 
 def field_variant(v: Column, name: str) -> Column:
     """The field as a variant (SQL null when absent or when ``v`` is not an object)."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
+    return F.try_variant_get(v, f"$[0].{name}", "variant")
 
 
 def json_type(fv: Column) -> Column:
@@ -54,8 +60,9 @@ def json_type(fv: Column) -> Column:
 
 
 def is_object(value: Column, v: Column) -> Column:
-    """Valid JSON whose text starts with ``{`` (after blanks) is an object."""
-    return v.isNotNull() & F.coalesce(value.rlike(r"^\s*\{"), F.lit(False))
+    """Whether the text is exactly one JSON object: it starts with ``{`` and only the end mark follows it."""
+    alone = (F.try_variant_get(v, "$[1]", "string") == END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.coalesce(alone & value.rlike(r"^\s*\{"), F.lit(False))
 
 
 def as_string(fv: Column, t: Column) -> Column:
@@ -71,7 +78,7 @@ def as_integer(fv: Column, t: Column) -> Column:
 def as_time(fv: Column, t: Column) -> Column:
     """The field when it is text exactly ``yyyy-MM-dd HH:mm:ss``, as a UTC timestamp."""
     text = as_string(fv, t)
-    return F.when(text.rlike(TIME_PATTERN), F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
+    return F.when(text.rlike(TIME_PATTERN), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{TIME_FORMAT}X")))
 
 
 def as_lenient_hr(fv: Column, t: Column) -> Column:
@@ -107,5 +114,5 @@ def encode_reading(id_col: Column, time_col: Column, hr_col: Column) -> Column:
     """Canonical JSON message text with exactly the fields id, time and hr."""
     return F.to_json(
         F.struct(id_col.alias("id"), time_col.alias("time"), hr_col.alias("hr")),
-        {"timestampFormat": TIME_FORMAT, "ignoreNullFields": "false"},
+        {"timestampFormat": TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"},
     )

@@ -47,4 +47,4 @@ def epoch_millis(ts: Column) -> Column:
 
 
 def http_date(ts: Column) -> Column:
-    return F.date_format(ts, HTTP_DATE_FORMAT)
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), HTTP_DATE_FORMAT)

@@ -39,7 +39,7 @@ def zscore(readings: DataFrame, prior_s: int = PRIOR_S, min_prior: int = MIN_PRI
     user's readings in ``[t - prior_s, t)``."""
     hr = F.col("hr").cast("long")
     per_sec = (readings.groupBy("id", "time")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum(hr).alias("_s1"), F.sum(hr * hr).alias("_s2"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum(hr).alias("_s1"), F.sum((hr * hr).cast("decimal(38,0)")).alias("_s2"))
                .withColumn("_sec", F.unix_seconds("time")))
     w = Window.partitionBy("id").orderBy("_sec").rangeBetween(-prior_s, -1)
     prior = per_sec.select("id", "time",
@@ -73,7 +73,7 @@ def sequence(readings: DataFrame, key: str = "id", order=ORDER) -> DataFrame:
         .drop("_base", "_r")
 
 
-def block_length(alpha: float, eps: float = 1e-17) -> int:
+def block_length(alpha: float, eps: float = 1e-27) -> int:
     """Readings after which an older reading's weight falls below ``eps``."""
     return max(1, math.ceil(math.log(eps) / math.log(1.0 - alpha)))
 

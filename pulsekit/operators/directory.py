@@ -7,8 +7,8 @@ and surname ``j`` (0-based, lines ``i + 1`` and ``j + 1``) make ordinal
 
 The pool is built by an equi-join on surname position, not a cross join:
 each first name is exploded over the surname positions its ordinals need.
-The directory holds at most ``cap`` rows, which is the proven size bound
-that lets lookups broadcast it.
+The directory holds at most ``cap`` rows; adaptive execution broadcasts it in
+lookups when its measured size is small.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 LIST_LIMIT = 100
 CAP = 4000
 GROUP_SIZE = 1000
-# Largest directory that lookups broadcast to every task.
-BROADCAST_CAP = 1_000_000
 
 # CSV layout of a name-list line: rank, quoted name, frequency.
 NAME_LINE_SCHEMA = "rank string, name string"
@@ -69,14 +67,9 @@ def build_directory(lists: DataFrame, cap: int = CAP, limit: int = LIST_LIMIT) -
     return aliases.groupBy("name").agg(F.max_by("uid", "ordinal").alias("uid"))
 
 
-def small(directory: DataFrame, cap: int = CAP) -> DataFrame:
-    """Broadcast hint for the directory when its row bound ``cap`` is small enough."""
-    return F.broadcast(directory) if cap <= BROADCAST_CAP else directory
-
-
-def resolve_names(requests: DataFrame, directory: DataFrame, cap: int = CAP) -> DataFrame:
+def resolve_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Requests with the exact-match ``uid`` of their name, or null."""
-    return requests.join(small(directory, cap), "name", "left")
+    return requests.join(directory, "name", "left")
 
 
 EXISTS = "Name Exists"
@@ -89,18 +82,18 @@ def check_label(found: F.Column) -> F.Column:
     return F.when(found, F.lit(EXISTS)).otherwise(F.lit(NOT_EXISTS))
 
 
-def name_exists(requests: DataFrame, directory: DataFrame, cap: int = CAP) -> DataFrame:
+def name_exists(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Each distinct non-null requested name: does it exist?"""
     names = requests.where(F.col("name").isNotNull()).select("name").distinct()
-    marked = names.join(small(directory, cap).withColumn("_hit", F.lit(True)), "name", "left")
+    marked = names.join(directory.withColumn("_hit", F.lit(True)), "name", "left")
     found = F.coalesce(F.col("_hit"), F.lit(False))
     return marked.select("name", found.alias("exists"), check_label(found).alias("check"))
 
 
-def name_search(requests: DataFrame, directory: DataFrame, cap: int = CAP) -> DataFrame:
+def name_search(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Search requests with their check label and JSON response."""
     searches = requests.where(F.col("route").isin("/search", "/"))
-    resolved = resolve_names(searches, directory, cap)
+    resolved = resolve_names(searches, directory)
     check = check_label(F.col("uid").isNotNull())
     result = F.to_json(F.struct(F.struct(F.col("name").alias("name"), check.alias("check")).alias("result")),
                        {"ignoreNullFields": "false"})

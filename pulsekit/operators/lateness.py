@@ -38,14 +38,14 @@ def drop_flags(readings: DataFrame, lateness_s: int = LATENESS_S, bucket_s: int
     # arrival among event times at least ``gap`` later.
     own = first.select("_b", "_us", "first_arrival", F.lit(True).alias("_own"))
     halo = first.select((F.col("_b") - 1).alias("_b"), "_us", "first_arrival", F.lit(False).alias("_own"))
-    w = Window.partitionBy("_b").orderBy("_us").rangeBetween(gap, Window.unboundedFollowing)
+    w = Window.partitionBy("_b").orderBy(-F.col("_us")).rangeBetween(Window.unboundedPreceding, -gap)
     near = (own.unionByName(halo)
             .withColumn("_near", F.min("first_arrival").over(w))
             .where("_own").select("_b", "_us", "_near"))
 
     # Across buckets: the minimum over every bucket at least two later.
     per_bucket = first.groupBy("_b").agg(F.min("first_arrival").alias("_bmin"))
-    wb = Window.orderBy("_b").rangeBetween(2, Window.unboundedFollowing)
+    wb = Window.orderBy(-F.col("_b")).rangeBetween(Window.unboundedPreceding, -2)
     far = per_bucket.withColumn("_far", F.min("_bmin").over(wb)).select("_b", "_far")
 
     threshold = (near.join(far, "_b", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions import decode as D
-from pulsekit.sources.tables import spread_coarse
+from pulsekit.sources.tables import spread_scan
 
 SENSOR_TOPIC = "sensor"
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -52,8 +52,9 @@ def staged(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     parsed = df.select(*with_value, D.parse(F.col("value")).alias("_v"))
     pulled = parsed.select(*keep, D.is_object(F.col("value"), F.col("_v")).alias("_obj"),
                            *[D.field_variant(F.col("_v"), n).alias(f"_{n}_v") for n in D.FIELDS])
-    return pulled.select(*keep, "_obj", *[f"_{n}_v" for n in D.FIELDS],
-                         *[D.json_type(F.col(f"_{n}_v")).alias(f"_{n}_t") for n in D.FIELDS])
+    fields = {n: F.when(F.col("_obj"), F.col(f"_{n}_v")) for n in D.FIELDS}
+    return pulled.select(*keep, "_obj", *[v.alias(f"_{n}_v") for n, v in fields.items()],
+                         *[D.json_type(v).alias(f"_{n}_t") for n, v in fields.items()])
 
 
 def _fv(name: str):
@@ -87,7 +88,7 @@ def decode(df: DataFrame, keep: Sequence[str], fields: list) -> DataFrame:
 def _decoded(messages: DataFrame, fields: list, topic: str | None, keep: Sequence[str]) -> DataFrame:
     src = messages if topic is None else messages.where(F.col("topic") == topic)
     keep_cols = list(dict.fromkeys(["partition", "offset", *keep]))
-    src = spread_coarse(src.select(*dict.fromkeys([*keep_cols, "value"])))
+    src = spread_scan(src.select(*dict.fromkeys([*keep_cols, "value"])))
     return decode(src, keep_cols, fields).distinct()
 
 
@@ -136,7 +137,7 @@ def typed_decode(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
 def decode_rejects(messages: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
     """Distinct messages the lenient decode cannot use, unchanged, with the reason."""
     keep = ["partition", "offset", "arrival_ts", "value"]
-    src = spread_coarse(messages.where(F.col("topic") == topic).select(*keep))
+    src = spread_scan(messages.where(F.col("topic") == topic).select(*keep))
     reason = lenient_fields(with_reason=True)[-1]
     return decode(src, keep, [reason]).where(F.col("reason").isNotNull()).distinct()
 

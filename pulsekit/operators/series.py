@@ -50,8 +50,13 @@ def live(resolved: DataFrame, as_of, ttl_s: int = TTL_SECONDS) -> DataFrame:
 
 
 def current(log: DataFrame, as_of, ttl_s: int = TTL_SECONDS) -> DataFrame:
-    """The table as readers see it at ``as_of`` (later versions still take part)."""
-    return live(resolve_versions(log), as_of, ttl_s)
+    """The table as readers see it at ``as_of`` (later versions still take part).
+
+    Versions expired by then are left out before they are resolved: if the newest
+    version of a row has expired, all its older ones have too. The scan gets the filter.
+    """
+    oldest = F.timestamp_micros(F.unix_micros(_ts(as_of)) - F.lit(ttl_s * MICROS))
+    return resolve_versions(log.where(F.col("written_at") > oldest))
 
 
 def history(series: DataFrame, n: int = HISTORY_N, key: str = "uid") -> DataFrame:

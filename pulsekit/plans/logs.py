@@ -8,6 +8,7 @@ from pulsekit.operators import ingest
 from pulsekit.session import new_work_dir
 from pulsekit.sinks import versioned
 from pulsekit.sources.tables import read_sensor_logs
+from pulsekit.streaming.topic import publish
 
 
 def sensor_log_ingest(spark: SparkSession, root: str, start: str = ingest.START,
@@ -24,7 +25,10 @@ def log_reading_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_log_publish(spark: SparkSession, root: str, start: str = ingest.START,
-                       users_per_group: int = ingest.USERS_PER_GROUP) -> DataFrame:
-    """The keyed JSON messages a producer sends for every valid log reading."""
+                       users_per_group: int = ingest.USERS_PER_GROUP, servers: str | None = None,
+                       folder: str | None = None) -> DataFrame:
+    """Send every valid log reading as keyed JSON messages, to Kafka or to a folder of message files; returns them."""
     readings = ingest.log_readings(read_sensor_logs(spark, root), start)
-    return ingest.fan_out(readings, users_per_group)
+    messages = ingest.fan_out(readings, users_per_group)
+    publish(messages, servers, folder or f"{new_work_dir(spark, 'publish')}/topic")
+    return messages

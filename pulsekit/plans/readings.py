@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators import anomaly, averages, lateness, messages as M, profiles, windows
-from pulsekit.session import materialize
+from pulsekit.session import materialize, new_work_dir
+from pulsekit.sinks import versioned
+from pulsekit.sinks.series import read_series, write_series
 from pulsekit.sources.tables import read_messages
 
 AS_OF = "2024-05-06 12:00:00"
@@ -43,8 +45,10 @@ def typed_decode(spark: SparkSession, root: str) -> DataFrame:
     return M.typed_decode(read_messages(spark, root))
 
 
-def decode_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return M.decode_rejects(read_messages(spark, root))
+def decode_rejects(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Messages without a usable reading, written unchanged to a quarantine table and read back from it."""
+    rejects = M.decode_rejects(read_messages(spark, root))
+    return spark.read.parquet(versioned.write_version(rejects, quarantine or new_work_dir(spark, "quarantine")))
 
 
 def message_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +59,12 @@ def batch_sum_count(spark: SparkSession, root: str, seconds: int = 2) -> DataFra
     return averages.sum_count(_lenient(spark, root), "arrival_ts", seconds)
 
 
-def batch_average(spark: SparkSession, root: str, seconds: int = 2) -> DataFrame:
-    return averages.batch_average(_lenient(spark, root), "arrival_ts", seconds)
+def batch_average(spark: SparkSession, root: str, seconds: int = 2, table: str | None = None,
+                  writer: str = "batch", batch_id: int = 0) -> DataFrame:
+    """Rounded mean per user and arrival interval, upserted into the series table and read back from it."""
+    table = table or f"{new_work_dir(spark, 'batch-average')}/series"
+    write_series(averages.batch_average(_lenient(spark, root), "arrival_ts", seconds), table, writer, batch_id)
+    return read_series(spark, table).select("uid", "time", "avg")
 
 
 def event_time_average(spark: SparkSession, root: str, seconds: int = 2) -> DataFrame:

@@ -1,6 +1,6 @@
 """The keyed series table as plain Parquet: every write is a new version.
 
-Rows ``uid, time, avg`` are written under ``<table>/writer=<w>/batch=<n>``
+Rows ``uid, time, avg`` are written under ``<table>/written_by=<w>/batch=<n>``
 with the version fields ``written_at, writer, batch_id``. Rewriting the same
 writer and batch replaces that folder, so a replayed batch is harmless; a
 new checkpoint must use a new writer id, because its batch ids restart at
@@ -21,7 +21,7 @@ def write_series(rows: DataFrame, table: str, writer: str, batch_id: int, writte
     stamp = F.current_timestamp() if written_at is None else F.lit(written_at).cast("timestamp")
     out = rows.select("uid", "time", F.col("avg").cast("int").alias("avg"), stamp.alias("written_at"),
                       F.lit(writer).alias("writer"), F.lit(batch_id).cast("long").alias("batch_id"))
-    out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/writer={writer}/batch={batch_id}")
+    out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/written_by={writer}/batch={batch_id}")
 
 
 def read_series(spark: SparkSession, table: str, as_of=None, ttl_s: int = S.TTL_SECONDS) -> DataFrame:

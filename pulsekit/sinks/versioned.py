@@ -35,6 +35,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, place = _fs(spark, path)
+    return fs.exists(place)
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest complete version, or None."""
     fs, root = _fs(spark, table)

@@ -63,19 +63,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_coarse(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer tasks than the session has cores.
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows over the session's cores, if ``spark.pulsekit.spreadScans`` is true.
 
-    A single large Parquet row group is read by one task; CPU-heavy per-row
-    work after it (JSON decoding) would then run serially. On a cluster
-    reading many files the scan already has thousands of tasks and this is
-    a no-op, so no shuffle of raw data is added there.
+    One large Parquet row group is read by one task, which then also decodes all its JSON.
+    Where the files are that coarse, this setting trades a shuffle of the raw rows for
+    parallel decoding. It is off by default.
     """
-    if df.isStreaming:
-        return df
     spark = df.sparkSession
-    want = min_tasks or spark.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    if df.isStreaming or spark.conf.get("spark.pulsekit.spreadScans", "false") != "true":
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:

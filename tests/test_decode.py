@@ -90,3 +90,12 @@ def test_roundtrip_decodes_back(spark):
     a = sorted((r["id"], r["hr"], r["time"]) for r in out.collect())
     b = sorted((r["id"], r["hr"], r["time"]) for r in again.collect())
     assert a == b and len(a) == 2
+
+
+def test_only_one_whole_object_is_a_reading(spark):
+    good = '{"id": "user_1_1", "time": "2024-05-06 09:00:00", "hr": 70}'
+    values = [good, f" {good} ", good + " x", good + good, f"{good},{good}", f'{good},"~"', f"[{good}]", '{"id": "a", "id": "b", "hr": 7}']
+    rows = spark.createDataFrame(list(enumerate(values)), "n int, value string")
+    found = M.decode(rows, ["n"], M.typed_fields(with_corrupt=True)).orderBy("n").collect()
+    assert [r["hr"] for r in found] == [70, 70] + [None] * 6
+    assert [r["corrupt"] for r in found] == [False, False] + [True] * 6

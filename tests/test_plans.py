@@ -29,9 +29,14 @@ def test_topic_filter_and_pruning_reach_scan(spark):
     assert "ReadSchema: struct<offset:bigint,partition:int,topic:string,value:string>" in plan
 
 
-def test_uid_filter_reaches_scan(spark):
-    plan = _plan(series.series_for_users(spark, support.data_root("sf0.001")))
+def test_uid_and_expiry_filters_reach_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(series.series_for_users(spark, support.data_root("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "In(uid, [user_1_0,user_3_7,user_9_9])" in plan
+    assert "GreaterThan(written_at," in plan
 
 
 def test_history_limits_before_shuffle(spark):

@@ -46,11 +46,9 @@ def _rows(df, cols):
 def _run_in_two_parts(spark, files, folder, start):
     half = len(files) // 2
     _feed(files, folder, half)
-    start(read_messages_stream(spark, TopicSource(folder=folder, per_trigger=1)))
-    jobs.await_all(spark)
+    jobs.await_all(start(read_messages_stream(spark, TopicSource(folder=folder, per_trigger=1))))
     _feed(files, folder, len(files))
-    start(read_messages_stream(spark, TopicSource(folder=folder, per_trigger=1)))
-    jobs.await_all(spark)
+    jobs.await_all(start(read_messages_stream(spark, TopicSource(folder=folder, per_trigger=1))))
 
 
 def test_window_stats_stream_equals_batch_across_restart(spark, scratch):
@@ -81,7 +79,6 @@ def test_batch_average_stream_equals_batch_across_cuts(spark, scratch):
     _run_in_two_parts(spark, files, folder,
                       lambda msgs: jobs.start_batch_average(msgs, series, rej, ck, "w0", available_now=True,
                                                             interval=None))
-    jobs.await_all(spark)
     got = resolve_versions(jobs.read_series_table(spark, series))
     want = averages.batch_average(M.lenient_readings(src))
     assert _rows(got, ["uid", "time", "avg"]) == _rows(want, ["uid", "time", "avg"])
@@ -144,7 +141,7 @@ def test_lateness_stream_emits_closed_windows_with_bounded_state(spark, scratch)
     _feed(files, folder, len(files))
     query = jobs.start_window_stats(read_messages_stream(spark, TopicSource(folder=folder, per_trigger=1)), ck,
                                     export_table=out, lateness="2 minutes", available_now=True)
-    jobs.await_all(spark)
+    jobs.await_all(query)
     emitted = spark.read.parquet(out)
     everything = windows.window_aggregate(M.typed_readings(src, keep=()))
     cols = ["id", "window_start"]
@@ -153,3 +150,30 @@ def test_lateness_stream_emits_closed_windows_with_bounded_state(spark, scratch)
     assert emitted.select(*cols).distinct().count() == emitted.count()
     state_rows = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]]
     assert max(state_rows) < everything.count()
+
+
+def test_lagging_partitions_lose_no_message(spark, scratch):
+    """Topic partitions arrive one after another, hours of broker time apart, one per trigger."""
+    src = spark.read.parquet(os.path.join(support.data_root("odd"), "sensor_messages.parquet"))
+    folder = os.path.join(scratch, "in")
+    for pair in range(4):
+        src.where(F.pmod("partition", F.lit(4)) == pair).coalesce(1).write.mode("append").parquet(folder)
+    def messages():
+        return read_messages_stream(spark, TopicSource(folder=folder, per_trigger=1))
+
+    out, series = os.path.join(scratch, "out"), os.path.join(scratch, "series")
+    jobs.await_all(jobs.start_window_stats(messages(), f"{scratch}/ck1", export_table=out, query_name="lagging_windows", available_now=True),
+                   jobs.start_batch_average(messages(), series, f"{scratch}/rejects", f"{scratch}/ck2", "10", available_now=True, interval=None))
+    cols = ["window_start", "window_end", "id", "avg_hr", "max_hr", "min_hr"]
+    want = _rows(windows.window_stats(M.typed_readings(src, keep=())), cols)
+    assert _rows(jobs.read_upserted(spark, out, ["id", "window_start"]), cols) == want == _rows(spark.table("lagging_windows"), cols)
+    got = resolve_versions(jobs.read_series_table(spark, series))
+    assert _rows(got, ["uid", "time", "avg"]) == _rows(averages.batch_average(M.lenient_readings(src)), ["uid", "time", "avg"])
+
+
+def test_writer_ids_compare_as_text(spark, scratch):
+    from pulsekit.sinks.series import read_series, write_series
+    for writer, avg in (("9", 90), ("10", 100)):
+        rows = spark.sql(f"select 'u' uid, timestamp'2024-05-06 09:00:00' time, {avg} avg")
+        write_series(rows, f"{scratch}/series", writer, 0, written_at="2024-05-06 09:00:02")
+    assert [r["avg"] for r in read_series(spark, f"{scratch}/series").collect()] == [90]
