@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.functions.timefmt import MICROS, epoch_millis, http_date
+from pulsekit.functions.timefmt import MICROS, epoch_millis, floor_time, http_date
 
 TTL_SECONDS = 7200
 HISTORY_N = 400
@@ -196,3 +196,25 @@ def write_audit(log: DataFrame) -> DataFrame:
     return (counts.join(per, "writer")
             .select("writer", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("replayed"),
                     "batches", "overridden", "null_avg"))
+
+
+def retention_counts(log: DataFrame, as_of, ttl_s: int = TTL_SECONDS) -> DataFrame:
+    """Per writer and hour of writing, rows that are ``live``, ``expired`` or ``superseded`` at ``as_of``."""
+    rows = log.select("uid", "time", "avg", *VERSION).distinct()
+    newest = rows.groupBy("uid", "time").agg(F.max(F.struct(*VERSION)).alias("newest"))
+    wins = F.col("newest") == F.struct(*VERSION)
+    alive = F.timestamp_micros(F.unix_micros("written_at") + F.lit(ttl_s * MICROS)) > _ts(as_of)
+    return rows.join(newest, ["uid", "time"]).groupBy("writer", floor_time(F.col("written_at"), 3600).alias("hour_start")).agg(
+        F.count_if(wins & alive).alias("live"), F.count_if(wins & ~alive).alias("expired"), F.count_if(~wins).alias("superseded"))
+
+
+def compare_hourly(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per user and hour, how many points (``uid, time, avg``) either side has, and their mean."""
+    def hourly(points: DataFrame, count: str, mean: str) -> DataFrame:
+        return points.groupBy("uid", floor_time(F.col("time"), 3600).alias("hour_start")).agg(
+            F.count(F.lit(1)).alias(count), F.avg("avg").alias(mean))
+
+    both = hourly(expected, "expected", "expected_avg").join(hourly(stored, "stored", "stored_avg"), ["uid", "hour_start"], "full")
+    expected_n, stored_n = (F.coalesce(c, F.lit(0)) for c in ("expected", "stored"))
+    return both.select("uid", "hour_start", expected_n.alias("expected"), stored_n.alias("stored"),
+                       (expected_n - stored_n).alias("shortfall"), "expected_avg", "stored_avg")

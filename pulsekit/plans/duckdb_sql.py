@@ -420,7 +420,55 @@ SELECT "partition", "offset", id, time, hr, n_prior,
 FROM spread
 """
 
+SESSION_GAPS = _with(_MSGS) + """,
+marked AS (
+  SELECT id, time, hr, CASE WHEN time - lag(time) OVER w <= INTERVAL 2 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM valid WINDOW w AS (PARTITION BY id ORDER BY time, "partition", "offset")
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY time, opens DESC ROWS UNBOUNDED PRECEDING) AS span FROM marked
+)
+SELECT id, min(time) AS span_start, max(time) AS span_end, count(*)::BIGINT AS readings, avg(hr)::DOUBLE AS avg_hr
+FROM numbered GROUP BY id, span
+"""
+
+HR_ZONE_MINUTES = _with(_MSGS) + """,
+minutes AS (SELECT id, date_trunc('minute', time) AS minute, avg(hr) AS hr FROM valid GROUP BY ALL)
+SELECT id, date_trunc('hour', minute) AS hour_start, count(*) FILTER (hr < 80) AS rest_minutes,
+       count(*) FILTER (hr >= 80 AND hr < 100) AS moderate_minutes, count(*) FILTER (hr >= 100) AS vigorous_minutes
+FROM minutes GROUP BY ALL
+"""
+
+SERIES_RETENTION_REPORT = """
+WITH written AS (
+  SELECT DISTINCT uid, timezone('UTC', time) AS time, avg, timezone('UTC', written_at) AS written_at, writer, batch_id FROM series_log
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY uid, time ORDER BY written_at DESC, writer DESC, batch_id DESC) = 1 AS wins,
+         written_at + INTERVAL 2 HOUR > TIMESTAMP '2024-05-06 12:00:00' AS alive FROM written
+)
+SELECT writer, date_trunc('hour', written_at) AS hour_start, count(*) FILTER (wins AND alive) AS live,
+       count(*) FILTER (wins AND NOT alive) AS expired, count(*) FILTER (NOT wins) AS superseded
+FROM ranked GROUP BY ALL
+"""
+
+SERIES_RECONCILIATION = _with(_MSGS, _LOG) + """,
+expected AS (
+  SELECT uid, date_trunc('hour', time) AS hour_start, count(*) AS n, avg(avg) AS mean FROM (
+    SELECT id AS uid, time_bucket(INTERVAL 2 SECOND, arrival_ts) + INTERVAL 2 SECOND AS time,
+           CAST(round(sum(hr) / count(*)) AS INTEGER) AS avg FROM usable GROUP BY ALL) GROUP BY ALL
+),
+stored AS (SELECT uid, date_trunc('hour', time) AS hour_start, count(*) AS n, avg(avg) AS mean FROM winners GROUP BY ALL)
+SELECT uid, hour_start, coalesce(e.n, 0) AS expected, coalesce(s.n, 0) AS stored,
+       coalesce(e.n, 0) - coalesce(s.n, 0) AS shortfall, e.mean AS expected_avg, s.mean AS stored_avg
+FROM expected e FULL JOIN stored s USING (uid, hour_start)
+"""
+
 BY_QUERY = {
+    "session_gaps": SESSION_GAPS,
+    "hr_zone_minutes": HR_ZONE_MINUTES,
+    "series_retention_report": SERIES_RETENTION_REPORT,
+    "series_reconciliation": SERIES_RECONCILIATION,
     "window_stats": WINDOW_STATS,
     "window_records": WINDOW_RECORDS,
     "message_decode": MESSAGE_DECODE,

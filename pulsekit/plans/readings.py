@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.operators import anomaly, averages, lateness, messages as M, profiles, windows
+from pulsekit.operators import anomaly, averages, lateness, messages as M, profiles, spans, windows
 from pulsekit.session import materialize, new_work_dir
 from pulsekit.sinks import versioned
 from pulsekit.sinks.series import read_series, write_series
@@ -142,3 +142,14 @@ def hr_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     score every reading with its robust z-score."""
     readings_ = materialize(_typed(spark, root, keep=()))
     return anomaly.robust_scores(readings_, anomaly.robust_model(readings_))
+
+
+def session_gaps(spark: SparkSession, root: str, gap_s: int = spans.GAP_S) -> DataFrame:
+    """Per user, the spans of readings that no silence longer than ``gap_s`` interrupts."""
+    return spans.continuous_spans(materialize(_typed(spark, root, keep=())), gap_s)
+
+
+def hr_zone_minutes(spark: SparkSession, root: str, moderate_from: float = spans.MODERATE_FROM,
+                    vigorous_from: float = spans.VIGOROUS_FROM) -> DataFrame:
+    """Per user and hour, minutes at rest and at moderate and vigorous heart rates."""
+    return spans.zone_minutes(_typed(spark, root, keep=()), moderate_from, vigorous_from)

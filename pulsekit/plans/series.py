@@ -180,3 +180,14 @@ def latest_by_name(spark: SparkSession, root: str, ttl_s: int = S.TTL_SECONDS) -
 def chart_feed(spark: SparkSession, root: str, n: int = S.HISTORY_N, ttl_s: int = S.TTL_SECONDS) -> DataFrame:
     intervals = S.validity_intervals(read_series_log(spark, root), ttl_s)
     return W.chart_feed(read_requests(spark, root), _directory(spark, root), intervals, n)
+
+
+def series_retention_report(spark: SparkSession, root: str, as_of: str = AS_OF, ttl_s: int = S.TTL_SECONDS) -> DataFrame:
+    """Per writer and hour of writing, how many rows are live, expired or superseded."""
+    return S.retention_counts(read_series_log(spark, root), as_of, ttl_s)
+
+
+def series_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and hour, the averages that the topic implies against those the series table holds."""
+    expected = averages.batch_average(M.lenient_readings(read_messages(spark, root)))
+    return S.compare_hourly(expected, S.resolve_versions(read_series_log(spark, root)))
