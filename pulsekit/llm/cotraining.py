@@ -64,11 +64,12 @@ class QualityModel:
     """The two views' weights and how their log-odds combine."""
 
     def __init__(self, views: list[np.ndarray], label: np.ndarray, rounds: int = 4):
-        """``views``: one matrix per view over the same documents; ``label``: 1, 0, or -1 if unlabelled."""
+        """``views``: one matrix per view over the same documents; ``label``: 1, 0, or -1 if unlabelled.
+
+        Every fourth label calibrates; both kinds must occur among those and among the others.
+        """
         labelled = np.flatnonzero(label >= 0)
         held_out, taught = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-        if len(np.unique(label[taught])) < 2 or len(np.unique(label[held_out])) < 2:
-            raise ValueError("both kinds of labels are needed, some of them to train on and some to calibrate with")
         free = np.flatnonzero(label < 0)
         pools = [{int(i): int(label[i]) for i in taught} for _ in views]
         for turn in range(rounds + 1):
@@ -91,6 +92,14 @@ class QualityModel:
         return 1 / (1 + np.exp(-log_odds(odds, self.mix)))
 
 
+def fit_quality(views: list[np.ndarray], label: np.ndarray) -> QualityModel | float:
+    """The fitted model, or one quality for all where there are too few labels of either kind to teach and calibrate with."""
+    given = label[label >= 0]
+    if all(len(np.unique(part)) == 2 for part in (given[::4], np.delete(given, np.s_[::4]))):
+        return QualityModel(views, label)
+    return float(given.mean()) if len(given) else 0.5
+
+
 def _columns() -> list[Column]:
     return [F.col("text").cast("binary"), F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("double")]
 
@@ -125,12 +134,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unla
     ``quality`` (1 good, 0 bad). At most ``labelled`` and ``unlabelled`` documents fit the
     model; all are scored, over their whole texts. Returns one row per input row: ``doc_id``,
     ``quality`` and ``keep`` (quality at least one half). Nulls in any column are a value of
-    their own. An empty document table gives an empty result.
+    their own. An empty document table gives an empty result. Where the sample lacks good or
+    bad documents, all get the share of good ones among the labelled, or one half without labels.
     """
     views, label = fitting_sample(docs, labels, labelled, unlabelled)
     if not len(label):
         return docs.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(True).alias("keep")).limit(0)
-    shared = docs.sparkSession.sparkContext.broadcast(QualityModel(views, label))
+    model = fit_quality(views, label)
+    if isinstance(model, float):
+        return docs.select("doc_id", F.lit(model).alias("quality"), F.lit(model >= 0.5).alias("keep"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def quality(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:

@@ -238,7 +238,7 @@ def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((150, 16))
     close = np.repeat(base[:20], 12, axis=0) + 0.04 * rng.standard_normal((240, 16))
-    vectors = np.concatenate([base, close, base[:5]]).astype(np.float32)
+    vectors = np.concatenate([base, close, base[:5], np.repeat(close[:2], 40, axis=0)]).astype(np.float32)
     label = rng.integers(0, 2, len(vectors)).tolist()
     rows = [(i, v.tolist(), la) for i, (v, la) in enumerate(zip(vectors, label, strict=True))]
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15]
@@ -289,6 +289,8 @@ def test_quality_on_documents_held_out(spark):
     found = {r["doc_id"]: r["keep"] for r in cotraining.score_quality(docs, labels.where("doc_id < 300")).collect()}
     assert len(found) == 602 and sum(found[i] == (i % 5 != 1) for i in range(300, 600)) >= 295
     assert cotraining.score_quality(docs.limit(0), labels).count() == 0
+    for some, keep in ((labels.limit(0), True), (labels.where("quality = 1"), True), (labels.where("quality = 0"), False)):
+        assert {r["keep"] for r in cotraining.score_quality(docs, some).collect()} == {keep}
 
 
 def test_losses_equal_a_plain_count(spark):
