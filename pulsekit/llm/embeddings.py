@@ -46,6 +46,7 @@ class Grid:
     def __init__(self, sample: np.ndarray, size: int, cosine: float, recall: float):
         rng, half = np.random.default_rng(0), sample.shape[1] // 2
         self.half, self.books = half, [_codebook(part, size, rng) for part in (sample[:, :half], sample[:, half:])]
+        self.gaps = [np.stack([np.linalg.norm(book - word, axis=1) for word in book]) for book in self.books]
         # twins at exactly the least similarity, in random directions, are the hardest to reach
         aside = rng.standard_normal(sample.shape)
         aside -= (aside * sample).sum(1, keepdims=True) * sample
@@ -65,19 +66,28 @@ class Grid:
     def offsets(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For either half, squared distance to the plane between the nearest and each codeword."""
         found = []
-        for part, book in self._halves(vectors):
+        for (part, book), gaps in zip(self._halves(vectors), self.gaps, strict=True):
             far = (book ** 2).sum(1) - 2 * part @ book.T
             nearest = far.argmin(1)
-            gap = np.linalg.norm(book[nearest][:, None] - book[None], axis=2)
+            gap = gaps[nearest]
             height = (far - far[np.arange(len(part)), nearest][:, None]) / (2 * np.maximum(gap, 1e-12))
             found.append(np.where(gap > 1e-12, height, 0.0) ** 2)
         return found
 
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and cell number of all visits: those a traversal in rising order makes up to the reach."""
+        """Row and cell number of all visits: those a traversal in rising order makes up to the reach.
+
+        Only codewords within the reach on their own are paired, so the grid is never laid out whole.
+        """
         first, second = self.offsets(vectors)
-        row, a, b = np.nonzero(first[:, :, None] + second[:, None, :] <= self.reach)
-        return row, a * len(self.books[1]) + b
+        row, a = np.nonzero(first <= self.reach)
+        partner, b = np.nonzero(second <= self.reach)
+        start = np.searchsorted(partner, row)
+        size = np.searchsorted(partner, row, side="right") - start
+        place = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        row, a, b = np.repeat(row, size), np.repeat(a, size), b[place]
+        near = first[row, a] + second[row, b] <= self.reach
+        return row[near], a[near] * len(self.books[1]) + b[near]
 
 
 def unit_vectors(vectors: pd.Series) -> np.ndarray:
@@ -97,6 +107,7 @@ def _probe(grid: Grid) -> Callable:
                 row, cell = grid.visits(vectors)
                 own = grid.cells(vectors)
                 yield pd.DataFrame({"vec_id": frame["vec_id"].to_numpy()[row], "label": frame["label"].to_numpy()[row],
+                                    "copies": frame["copies"].to_numpy()[row],
                                     "cell": cell, "home": cell == (own[:, 0] * len(grid.books[1]) + own[:, 1])[row],
                                     "embedding": frame["embedding"].to_numpy()[row]})
     return of
@@ -106,12 +117,12 @@ def _compare(grid: Grid, cosine: float) -> Callable:
     """Count the links between a cell's vectors and its visitors, and link each group by a tree.
 
     A pair is counted for the visitor, and for the vector at home unless that one also visits
-    the visitor's cell, where it will be counted. Output: ``a, b, n``, n links of ``a``, and a
-    link to ``b`` if not null.
+    the visitor's cell, where it will be counted; it counts once for each copy of the other side.
+    Output: ``a, b, n``, n links of ``a``, and a link to ``b``.
     """
     def of(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("vec_id", ignore_index=True)
-        ids, vectors = tile["vec_id"].to_numpy(), unit_vectors(tile["embedding"])
+        ids, copies, vectors = tile["vec_id"].to_numpy(), tile["copies"].to_numpy(), unit_vectors(tile["embedding"])
         members, guests = np.flatnonzero(tile["member"]), np.flatnonzero(tile["guest"])
         count, parent = np.zeros(len(ids), np.int64), np.arange(len(ids))
         offsets, cells = grid.offsets(vectors), grid.cells(vectors)
@@ -120,9 +131,9 @@ def _compare(grid: Grid, cosine: float) -> Callable:
             g, m = np.nonzero(vectors[some] @ vectors[members].T >= cosine)
             g, m = some[g], members[m]
             g, m = g[g != m], m[g != m]
-            np.add.at(count, g, 1)
+            np.add.at(count, g, copies[m])
             back = offsets[0][m, cells[g, 0]] + offsets[1][m, cells[g, 1]] <= grid.reach
-            np.add.at(count, m[~back], 1)
+            np.add.at(count, m[~back], copies[g[~back]])
             unite(parent, g, m)
         root = roots_of(parent, np.arange(len(ids)))
         linked = (root != np.arange(len(ids))) | (count > 0)
@@ -138,18 +149,22 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.999
     linked directly), ``component_id`` (smallest ``vec_id`` reachable, itself included)
     and ``kept``, whether the two are equal. Vectors that are null, empty, zero or hold
     null or non-finite components, and those with a null label or id, link with nothing.
-    ``vec_id`` is taken to be unique; rows that repeat one are one vector.
+    ``vec_id`` is taken to be unique; rows that repeat one are one vector. Equal vectors of
+    one label are compared as one, so a large group of copies costs no more than its rows.
 
     No pair that fails the exact comparison is linked. ``recall`` is the share of pairs at
     exactly the least similarity that either vector's visits alone reach; closer pairs and
     visits from the other side raise it.
     """
-    usable = vectors.where(
+    twin = F.md5(F.col("embedding").cast("string").cast("binary")).alias("twin")
+    usable = materialize(vectors.where(
         (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
-    ).select("vec_id", "label", "embedding").dropDuplicates(["vec_id"])
-    rows = usable.count()
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
+    ).select("vec_id", "label", "embedding", twin).dropDuplicates(["vec_id"]))
+    distinct = materialize(usable.groupBy("label", "twin").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")))
+    rows = distinct.count()
+    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
     everyone = vectors.select("vec_id")
     if not rows:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -158,7 +173,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.999
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     label = vectors.schema["label"].dataType.simpleString()
-    visits = materialize(usable.mapInPandas(_probe(grid), f"vec_id long, label {label}, cell int, home boolean, embedding {kind}"))
+    visits = materialize(distinct.mapInPandas(_probe(grid), f"vec_id long, label {label}, copies long, cell int, home boolean, embedding {kind}"))
     # a crowded cell is dealt into blocks of members and of visitors; each pair of blocks is a task of its own
     blocks = visits.groupBy("label", "cell").agg(
         F.ceil(F.sum(F.col("home").cast("int")) / BLOCK).cast("int").alias("rows"),
@@ -170,13 +185,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.999
         F.transform(every("rows"), lambda r: F.struct(r.cast("int").alias("r"), own_column.alias("c"))),
         F.when(F.col("home"), F.transform(every("columns"), lambda c: F.struct(own_row.alias("r"), c.cast("int").alias("c"))))
         .otherwise(F.expr("cast(array() as array<struct<r:int,c:int>>)")))))
-    tiles = placed.select("vec_id", "embedding", "label", "cell", F.col("tile.r").alias("r"), F.col("tile.c").alias("c"),
+    tiles = placed.select("vec_id", "copies", "embedding", "label", "cell", F.col("tile.r").alias("r"), F.col("tile.c").alias("c"),
                           (F.col("home") & (F.col("tile.r") == own_row)).alias("member"), (F.col("tile.c") == own_column).alias("guest"))
     found = materialize(tiles.groupBy("label", "cell", "r", "c").applyInPandas(_compare(grid, cosine), "a long, b long, n long"))
 
-    counts = found.groupBy("a").agg(F.sum("n").alias("n_links")).withColumnRenamed("a", "vec_id")
+    counts = found.groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "vec_id")
     groups = connected_components(found.select("a", "b")).toDF("vec_id", "component")
+    linked = distinct.join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+        "label", "twin", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
+    placed = usable.select("vec_id", "label", "twin").join(linked, ["label", "twin"]).drop("label", "twin")
     component = F.coalesce("component", "vec_id")
-    return everyone.join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+    return everyone.join(placed, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
