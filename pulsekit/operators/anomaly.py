@@ -80,7 +80,9 @@ def block_length(alpha: float, eps: float = 1e-27) -> int:
 
 def ewma(readings: DataFrame, alpha: float = ALPHA, key: str = "id") -> DataFrame:
     """Each reading with ``seq`` and ``ewma``: ``s1 = hr1``,
-    ``sk = alpha * hrk + (1 - alpha) * s(k-1)``."""
+    ``sk = alpha * hrk + (1 - alpha) * s(k-1)``, to nine decimals.
+
+    Rounding keeps the average of equal rates equal to them."""
     seq = sequence(readings, key)
     hr = F.col("hr").cast("double")
     if alpha >= 1.0:
@@ -103,7 +105,7 @@ def ewma(readings: DataFrame, alpha: float = ALPHA, key: str = "id") -> DataFram
             .select(key, (F.col("_b") + 1).alias("_b"), "_end"))
     carried = F.coalesce(F.col("_end"), F.lit(0.0)) * F.pow(F.lit(decay), (F.col("_o") + 1).cast("double"))
     return (df.join(ends, [key, "_b"], "left")
-            .withColumn("ewma", F.col("_local") + carried)
+            .withColumn("ewma", F.round(F.col("_local") + carried, 9))
             .drop("_b", "_o", "_u", "_local", "_end"))
 
 

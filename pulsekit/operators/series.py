@@ -163,6 +163,22 @@ def validity_intervals(log: DataFrame, ttl_s: int = TTL_SECONDS) -> DataFrame:
     return iv.where(F.col("valid_to") > F.col("valid_from"))
 
 
+def while_newest(intervals: DataFrame, bucket_s: int = 600) -> DataFrame:
+    """The intervals, each cut off where a newer point of its user takes over for the rest of it.
+
+    What is the newest visible point at any instant does not change, but few points are left
+    to choose from: about one per stretch of ``bucket_s`` seconds instead of all that are live.
+    Users are split by stretch, and by how often a point has been rewritten.
+    """
+    bucket = F.floor(F.unix_micros("time") / F.lit(bucket_s * MICROS))
+    numbered = intervals.withColumn("_b", bucket).withColumn(
+        "_nth", F.row_number().over(Window.partitionBy("uid", "time").orderBy("valid_from")))
+    following = Window.partitionBy("uid", "_b", "_nth").orderBy("time")
+    newer_from, newer_to = F.lead("valid_from").over(following), F.lead("valid_to").over(following)
+    cut = F.when(newer_to >= F.col("valid_to"), F.least("valid_to", newer_from)).otherwise(F.col("valid_to"))
+    return numbered.withColumn("valid_to", cut).where(F.col("valid_to") > F.col("valid_from")).drop("_b", "_nth")
+
+
 def visible_at(intervals: DataFrame, probes: DataFrame, at_col: str,
                bucket_s: int = TTL_SECONDS) -> DataFrame:
     """All series rows visible to each probe ``(uid, at_col)``.

@@ -464,7 +464,29 @@ SELECT uid, hour_start, coalesce(e.n, 0) AS expected, coalesce(s.n, 0) AS stored
 FROM expected e FULL JOIN stored s USING (uid, hour_start)
 """
 
+HEART_RATE_ALERTS = _with(_MSGS, _WINDOWS) + """,
+means AS (SELECT id, window_start, avg(hr)::DOUBLE AS mean FROM wins GROUP BY ALL),
+judged AS (SELECT *, CASE WHEN mean > 100 THEN 'high' ELSE 'low' END AS kind FROM means WHERE mean > 100 OR mean < 50),
+runs AS (SELECT *, window_start - INTERVAL 1 MINUTE * row_number() OVER (PARTITION BY id, kind ORDER BY window_start) AS run FROM judged)
+SELECT id, min(window_start) AS alert_start, max(window_start) + INTERVAL 2 MINUTE AS alert_end, kind,
+       count(*)::BIGINT AS windows, CASE WHEN kind = 'high' THEN max(mean) ELSE min(mean) END AS peak_avg
+FROM runs GROUP BY id, kind, run
+"""
+
+DASHBOARD_RECORDS = _with(_MSGS, _NAMES) + """,
+points AS (SELECT id AS uid, time_bucket(INTERVAL 2 SECOND, arrival_ts) + INTERVAL 2 SECOND AS time,
+                  CAST(round(sum(hr) / count(*)) AS INTEGER) AS hr FROM usable GROUP BY ALL),
+asked AS (SELECT request_id, route, uid, requested_at FROM name_requests JOIN directory USING (name) WHERE route IN ('/hrini', '/hr')),
+answers AS (SELECT request_id, time, hr FROM asked JOIN points USING (uid)
+            WHERE time <= requested_at AND time > requested_at - INTERVAL 2 HOUR
+            QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY time DESC) <= CASE WHEN route = '/hr' THEN 1 ELSE 400 END),
+lists AS (SELECT request_id, list({'time': time, 'hr': hr} ORDER BY time DESC) AS records FROM answers GROUP BY request_id)
+SELECT request_id, route, uid, coalesce(records, []) AS records FROM asked LEFT JOIN lists USING (request_id)
+"""
+
 BY_QUERY = {
+    "stream_hr_alerts": HEART_RATE_ALERTS,
+    "topic_to_dashboard": DASHBOARD_RECORDS,
     "session_gaps": SESSION_GAPS,
     "hr_zone_minutes": HR_ZONE_MINUTES,
     "series_retention_report": SERIES_RETENTION_REPORT,

@@ -80,9 +80,8 @@ def series_compaction(spark: SparkSession, root: str, as_of: str = AS_OF, ttl_s:
     removed, each user's rows together and newest first. Returns the new
     version as read back from storage."""
     table = table or new_work_dir(spark, "series-compacted")
-    survivors = _current(spark, root, as_of, ttl_s).select("uid", "time", "avg", "written_at")
-    path = versioned.write_version(S.cluster_by_user(survivors), table)
-    return spark.read.parquet(path)
+    path = versioned.write_version(S.cluster_by_user(_current(spark, root, as_of, ttl_s)), table)
+    return spark.read.parquet(path).select("uid", "time", "avg", "written_at")
 
 
 def series_backfill_merge(spark: SparkSession, root: str, merged_at: str = MERGED_AT,
@@ -94,9 +93,8 @@ def series_backfill_merge(spark: SparkSession, root: str, merged_at: str = MERGE
                                  F.lit("backfill-merge").alias("writer"), F.lit(0).cast("long").alias("batch_id"))
     merged = read_series_log(spark, root).unionByName(versions)
     table = table or new_work_dir(spark, "series-merged")
-    path = versioned.write_version(S.resolve_versions(merged).select("uid", "time", "avg", "written_at", "writer"),
-                                   table)
-    return spark.read.parquet(path)
+    path = versioned.write_version(S.resolve_versions(merged), table)
+    return spark.read.parquet(path).select("uid", "time", "avg", "written_at", "writer")
 
 
 # ------------------------------------------------------------- by display name
@@ -162,24 +160,29 @@ def watched_latest(spark: SparkSession, root: str, as_of: str = AS_OF, ttl_s: in
     return W.watched_latest(read_watchlists(spark, root), _directory(spark, root), series)
 
 
+def _intervals_for(spark: SparkSession, root: str, requests: DataFrame, ttl_s: int) -> DataFrame:
+    """Validity intervals of the series rows of the users that ``requests`` ask for."""
+    users = requests.select("uid").distinct()
+    return S.validity_intervals(read_series_log(spark, root).join(users, "uid", "left_semi"), ttl_s)
+
+
 def history_by_name(spark: SparkSession, root: str, n: int = S.HISTORY_N, ttl_s: int = S.TTL_SECONDS) -> DataFrame:
     probes = W.requests_for(read_requests(spark, root), W.HISTORY_ROUTE, _directory(spark, root)) \
         .select("request_id", "uid", "requested_at")
-    intervals = S.validity_intervals(read_series_log(spark, root), ttl_s)
-    out = W.history_at_requests(probes, intervals, n)
+    out = W.history_at_requests(probes, _intervals_for(spark, root, probes, ttl_s), n)
     return out.select("request_id", "rank", "uid", "time", F.col("avg").alias("hr"))
 
 
 def latest_by_name(spark: SparkSession, root: str, ttl_s: int = S.TTL_SECONDS) -> DataFrame:
     probes = W.requests_for(read_requests(spark, root), W.LATEST_ROUTE, _directory(spark, root)) \
         .select("request_id", "uid", "requested_at")
-    intervals = S.validity_intervals(read_series_log(spark, root), ttl_s)
-    return W.latest_at_requests(probes, intervals)
+    return W.latest_at_requests(probes, _intervals_for(spark, root, probes, ttl_s))
 
 
 def chart_feed(spark: SparkSession, root: str, n: int = S.HISTORY_N, ttl_s: int = S.TTL_SECONDS) -> DataFrame:
-    intervals = S.validity_intervals(read_series_log(spark, root), ttl_s)
-    return W.chart_feed(read_requests(spark, root), _directory(spark, root), intervals, n)
+    requests, directory = read_requests(spark, root), _directory(spark, root)
+    charted = W.requests_for(requests, W.HISTORY_ROUTE, directory)
+    return W.chart_feed(requests, directory, _intervals_for(spark, root, charted, ttl_s), n)
 
 
 def series_retention_report(spark: SparkSession, root: str, as_of: str = AS_OF, ttl_s: int = S.TTL_SECONDS) -> DataFrame:

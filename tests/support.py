@@ -44,7 +44,7 @@ def _norm(v, digits: int):
     if isinstance(v, np.bool_):
         return bool(v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
+        return tuple(_norm(x, digits) for x in v.values())  # as for a Spark row, which is a tuple
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "asDict"):

@@ -69,6 +69,33 @@ def test_visible_at_equals_replaying_the_log(spark):
         assert got.get(i, {}) == _brute_visible(rows, uid, r, 3600), i
 
 
+def test_chart_feed_equals_replay(spark):
+    """Pages load a chart and poll it; some points are rewritten later, some requests come before any point."""
+    rng = random.Random(5)
+    rows = []
+    for n, s in enumerate(range(0, 5000, 25)):
+        for uid in ("a", "b"):
+            rows.append((uid, t(10, 0) + dt.timedelta(seconds=s), rng.randint(50, 99), t(10, 0) + dt.timedelta(seconds=s + rng.choice([0, 1, 40])), "w", n))
+            if rng.random() < 0.3:
+                rows.append((uid, rows[-1][1], rng.randint(50, 99), rows[-1][3] + dt.timedelta(seconds=rng.randint(1, 3000)), "x", n))
+    names = {"A": "a", "B": "b", "Silent": "c"}
+    asked = [(i, rng.choice("pq"), "/hrini" if rng.random() < 0.1 else "/hr", rng.choice([*names, "Unknown"]),
+              t(9, 55) + dt.timedelta(seconds=rng.randrange(0, 9000, 5))) for i in range(150)]
+    expected = set()
+    for page in "pq":
+        for name, uid in names.items():
+            own = sorted((r[4], r[0], r[2]) for r in asked if r[1] == page and r[3] == name)
+            loads = [r for r in own if r[2] == "/hrini"]
+            if loads:
+                points = sorted(_brute_visible(rows, uid, loads[-1][0], 3600).items())[-20:]
+                for at, _, _ in own[own.index(loads[-1]) + 1:]:
+                    points += sorted(_brute_visible(rows, uid, at, 3600).items())[-1:]
+                expected |= {(page, name, i, int(p[0].replace(tzinfo=dt.timezone.utc).timestamp() * 1000), p[1]) for i, p in enumerate(points, 1)}
+    feed = W.chart_feed(spark.createDataFrame(asked, REQUEST_SCHEMA), spark.createDataFrame(list(names.items()), "name string, uid string"),
+                        S.validity_intervals(_log(spark, rows), 3600), 20)
+    assert len(expected) > 60 and {tuple(r) for r in feed.select("subscriber", "name", "seq", "epoch_ms", "hr").collect()} == expected
+
+
 def _name_lists(spark, firsts, lasts):
     rows = [("firstname", 0, "rank,name,frequency"), ("surname", 0, "rank,name,frequency")]
     rows += [("firstname", i + 1, f'{i + 1},"{n}",{1000 - i}') for i, n in enumerate(firsts)]

@@ -177,3 +177,22 @@ def test_writer_ids_compare_as_text(spark, scratch):
         rows = spark.sql(f"select 'u' uid, timestamp'2024-05-06 09:00:00' time, {avg} avg")
         write_series(rows, f"{scratch}/series", writer, 0, written_at="2024-05-06 09:00:02")
     assert [r["avg"] for r in read_series(spark, f"{scratch}/series").collect()] == [90]
+
+
+def test_alerts_change_as_readings_arrive(spark, scratch):
+    """Heart rates made up for the test: the last trigger lowers one window's mean and ends that alert."""
+    folder = os.path.join(scratch, "in")
+
+    def arrive(offset, readings):
+        values = [(offset + i, 0, "sensor", "1", f'{{"id": "{user}", "time": "2024-05-06 09:{minute:02d}:00", "hr": {hr}}}')
+                  for i, (user, minute, hr) in enumerate(readings)]
+        spark.createDataFrame(values, "offset long, partition int, topic string, key string, value string").withColumn(
+            "arrival_ts", F.lit("2024-05-06 10:00:00").cast("timestamp")).coalesce(1).write.mode("append").parquet(folder)
+        jobs.await_all(jobs.start_alerts(read_messages_stream(spark, TopicSource(folder=folder)), f"{scratch}/windows", f"{scratch}/alerts",
+                                         f"{scratch}/ck", available_now=True))
+        return {(r["id"], r["kind"], r["alert_start"].minute, r["alert_end"].minute, r["windows"], r["peak_avg"])
+                for r in jobs.read_alerts(spark, f"{scratch}/alerts").collect()}
+
+    assert arrive(0, [("a", 10, 120), ("a", 11, 130), ("b", 10, 40), ("c", 10, 70), ("a", 20, 110)]) == {
+        ("a", "high", 9, 13, 3, 130.0), ("a", "high", 19, 22, 2, 110.0), ("b", "low", 9, 12, 2, 40.0)}
+    assert arrive(10, [("a", 20, 60), ("b", 12, 45)]) == {("a", "high", 9, 13, 3, 130.0), ("b", "low", 9, 14, 4, 40.0)}
