@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -293,24 +294,48 @@ def test_quality_on_documents_held_out(spark):
         assert {r["keep"] for r in cotraining.score_quality(docs, some).collect()} == {keep}
 
 
-def test_losses_equal_a_plain_count(spark):
-    texts = ["abcabcabd", "abab", "", None, "xyz" * 50]
+def test_losses_equal_a_plain_count(spark, monkeypatch):
+    texts = ["abcabc abd", "abab, x_1", None, "", " \t\n", "the cat. the hat", "abd abcabc the", "été 漢字 été", "the cat. the cat"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r["doc_id"]: r for r in cross_entropy.score_documents(docs, docs.where("doc_id < 2")).collect()}
-    for target, some in (("target_loss", texts[:2]), ("background_loss", texts)):
-        triples = [("\0\0" + t)[i:i + 3] for t in some if t for i in range(len(t))]
-
-        def loss(triple, triples=triples):
-            def share(part, whole):
-                return part / whole if whole else 1 / 256
-            three = share(triples.count(triple), sum(t[:2] == triple[:2] for t in triples))
-            two = share(sum(t[1:] == triple[1:] for t in triples), sum(t[1] == triple[1] for t in triples))
-            one = (sum(t[2] == triple[2] for t in triples) + 1) / (len(triples) + 256)
-            return -np.log(0.7 * three + 0.2 * two + 0.1 * one)
-        for i, text in enumerate(texts):
-            if text:
-                expected = np.mean([loss(("\0\0" + text)[k:k + 3]) for k in range(len(text))])
-                assert found[i][target] == pytest.approx(expected, rel=1e-4)
-    assert found[2]["score"] is None and found[3]["score"] is None and found[3]["n_tokens"] == 0
-    assert found[0]["score"] < found[4]["score"]
+    every = [re.findall(r"[漢字]|\w+|[^\w\s]", t or "") for t in texts]
+    for block in (1 << 20, 8):  # one block, and more blocks than documents
+        monkeypatch.setattr(cross_entropy, "BLOCK", block)
+        found = {r["doc_id"]: r for r in cross_entropy.score_documents(docs, docs.where("doc_id < 2")).collect()}
+        assert len(found) == len(texts)
+        corpus = Counter(w for t in every for w in t)
+        for target, some in (("target_loss", every[:2]), ("background_loss", every)):
+            single, double = Counter(w for t in some for w in t), Counter(p for t in some for p in pairwise(["", *t]))
+            single[""] = sum(map(bool, some))
+
+            def loss(before, word, single=single, double=double):
+                common, one = corpus[word] / corpus.total(), single[word] / (single.total() - single[""])
+                two = double[before, word] / single[before] if single[before] else one
+                return -np.log(0.7 * two + 0.2 * one + 0.1 * common)
+            for i, words in enumerate(every):
+                assert found[i]["n_tokens"] == len(words)
+                if words:
+                    assert found[i][target] == pytest.approx(np.mean([loss(*p) for p in pairwise(["", *words])]), rel=1e-9)
+        assert all(found[i]["score"] is None and found[i]["target_loss"] is None for i in (2, 3, 4))
+        assert found[0]["score"] < found[5]["score"]
     assert cross_entropy.score_documents(docs.limit(0), docs).count() == 0
+    assert all(r["target_loss"] is None or r["target_loss"] > 0 for r in cross_entropy.score_documents(docs, docs.limit(0)).collect())
+
+
+def test_scores_tell_phrases_apart(spark):
+    """Texts of the same words, and so of the same letters, differ in how the words follow each other."""
+    ring = [f"{a}{b}" for a in "bcdfgh" for b in "aeiou"]
+    forward = [" ".join((ring * 3)[i:i + 40]) for i in range(30)]
+    backward = [" ".join(t.split()[::-1]) for t in forward]
+    docs = spark.createDataFrame([(None if i == 59 else 2**60 + i, t) for i, t in enumerate(forward + backward)], "doc_id long, text string")
+    found = cross_entropy.score_documents(docs, docs.where(f"doc_id < {2**60 + 10}")).collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert set(score) == {None, *range(2**60, 2**60 + 59)}
+    assert max(score[2**60 + i] for i in range(10, 30)) + 1.5 < min(score[2**60 + i] for i in range(30, 59))
+
+
+def test_words_of_long_texts_do_not_depend_on_the_pieces(monkeypatch):
+    texts = [("%s été, 漢字 " % prose(50)).encode() * 3, b"", None, b"one", prose(300).encode()]
+    whole = [np.concatenate(x) for x in zip(*cross_entropy._pieces(texts), strict=True)]
+    monkeypatch.setattr(cross_entropy, "PIECE", 64)
+    cut = [np.concatenate(x) for x in zip(*cross_entropy._pieces(texts), strict=True)]
+    assert all(np.array_equal(a, b) for a, b in zip(whole, cut, strict=True))
