@@ -4,8 +4,8 @@ Each half of the vectors has its own codebook, and the pairs of codewords form a
 of cells. A vector lies in the cell of its nearest codewords. A twin of it lies in
 another cell only if the difference between the two crosses the planes that part the
 codewords, so cells are ranked by the squared distance to those planes, summed over
-both halves, and visited in that order until the target recall is reached. The vectors
-of the visited cells are compared exactly.
+both halves, and visited in that order up to a reach that no pair can escape. The
+vectors of the visited cells are compared exactly.
 """
 
 from __future__ import annotations
@@ -43,18 +43,13 @@ def _codebook(points: np.ndarray, size: int, rng: np.random.Generator) -> np.nda
 class Grid:
     """Two codebooks, and the reach within which cells are visited."""
 
-    def __init__(self, sample: np.ndarray, size: int, cosine: float, recall: float):
+    def __init__(self, sample: np.ndarray, size: int, cosine: float):
         rng, half = np.random.default_rng(0), sample.shape[1] // 2
         self.half, self.books = half, [_codebook(part, size, rng) for part in (sample[:, :half], sample[:, half:])]
         self.gaps = [np.stack([np.linalg.norm(book - word, axis=1) for word in book]) for book in self.books]
-        # twins at exactly the least similarity, in random directions, are the hardest to reach
-        aside = rng.standard_normal(sample.shape)
-        aside -= (aside * sample).sum(1, keepdims=True) * sample
-        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-        twins = cosine * sample + np.sqrt(1 - cosine ** 2) * aside
-        cells, offsets = self.cells(twins), self.offsets(sample)
-        rows = np.arange(len(sample))
-        self.reach = float(np.quantile(offsets[0][rows, cells[:, 0]] + offsets[1][rows, cells[:, 1]], recall))
+        # The distances of two twins to a plane between them add up to at most their difference in that half. Its
+        # square is 2 - 2 * cosine at most over both halves, so one of the twins has no more than half of that to go.
+        self.reach = 1 - cosine + 1e-9
 
     def _halves(self, vectors: np.ndarray):
         return zip((vectors[:, :self.half], vectors[:, self.half:]), self.books, strict=True)
@@ -141,7 +136,7 @@ def _compare(grid: Grid, cosine: float) -> Callable:
     return of
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.999) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Link vectors of equal label whose cosine similarity is at least ``cosine``.
 
     ``vectors`` has ``vec_id``, ``embedding`` (all usable ones of one length) and
@@ -152,9 +147,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.999
     ``vec_id`` is taken to be unique; rows that repeat one are one vector. Equal vectors of
     one label are compared as one, so a large group of copies costs no more than its rows.
 
-    No pair that fails the exact comparison is linked. ``recall`` is the share of pairs at
-    exactly the least similarity that either vector's visits alone reach; closer pairs and
-    visits from the other side raise it.
+    Every pair that passes the exact comparison is linked, and no other.
     """
     twin = F.md5(F.col("embedding").cast("string").cast("binary")).alias("twin")
     usable = materialize(vectors.where(
@@ -169,7 +162,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.999
     if not rows:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     size = int(np.clip(round((rows / CELL) ** 0.5), 1, min(1024, len(sample))))
-    grid = Grid(unit_vectors(sample["embedding"]), size, cosine, recall)
+    grid = Grid(unit_vectors(sample["embedding"]), size, cosine)
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     label = vectors.schema["label"].dataType.simpleString()

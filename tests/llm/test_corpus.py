@@ -255,12 +255,26 @@ def test_near_vectors_equal_all_pairs(spark):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(embeddings, "CELL", cell)
             patch.setattr(embeddings, "BLOCK", block)
-            found = {r["vec_id"]: tuple(r)[1:] for r in embeddings.near_vectors(table, recall=1.0).collect()}
-        wrong = sum(found[i] != e for i, e in expected.items())
-        assert len(found) == len(expected) and wrong <= 0.01 * len(expected)
+            found = {r["vec_id"]: tuple(r)[1:] for r in embeddings.near_vectors(table).collect()}
+        assert found == expected
     assert embeddings.near_vectors(table.limit(0)).count() == 0
 
 
+def test_near_vectors_along_dominant_directions(spark, monkeypatch):
+    """Pairs that differ only in the few directions that part the cells lie far beyond the planes between these."""
+    rng = np.random.default_rng(5)
+    angle = rng.uniform(0, 2 * np.pi, (400, 2))
+    base = np.zeros((400, 64))
+    base[:, [0, 1, 32, 33]] = np.concatenate([np.cos(angle), np.sin(angle)], axis=1)[:, [0, 2, 1, 3]]
+    base += 0.01 * rng.standard_normal(base.shape)
+    unit = base / np.linalg.norm(base, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    monkeypatch.setattr(embeddings, "CELL", 4)
+    found = embeddings.near_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(base)], "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["vec_id"]: r["n_links"] for r in found} == dict(enumerate(links.tolist()))
+
+
 def labelled(spark, n: int):
     """Prose of which a fifth holds made-up insults, and another fifth is shouted junk."""
     rows, labels = [], []
