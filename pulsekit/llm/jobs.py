@@ -1,7 +1,7 @@
 """Corpus jobs over the tables ``documents``, ``labels`` and ``embeddings``.
 
 Each takes the session and the folder that holds ``<table>.parquet``, works on all rows and
-whole texts, and returns one row per document or vector.
+whole texts, and returns one row per document or vector, but for collocations.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm import cotraining, cross_entropy, embeddings, mixing, packing, passages, simhash, token_counts, toxicity
+from pulsekit.llm import (collocations, cotraining, cross_entropy, embeddings, licences, mixing, packing, passages, simhash,
+                          token_counts, toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +65,13 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """Loss of each document under a model of the good documents, less that under a model of all."""
     good = _table(spark, root, "labels").where("quality = 1 and toxic = 0")
     return cross_entropy.score_documents(_table(spark, root, "documents"), good)
+
+
+def stated_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document states, and how freely they let it be used."""
+    return licences.scan_licences(_table(spark, root, "documents"))
+
+
+def collocations_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together far more often than by chance."""
+    return collocations.mine_collocations(_table(spark, root, "documents"), least=100, top=2000)
