@@ -1,10 +1,12 @@
 """Phrases whose words stand together more often than by chance.
 
-Documents are cut into shards of one language, stored as word numbers. A phrase that occurs
-often enough has only words and word pairs that do, so those are counted first, over all
-shards, and every shard is cut where another pair stands. What is left of a shard gets an
-FM-index (``word_index``), which lists the phrases with their counts, and the counts are
-added up over the shards.
+Documents are cut into shards of one language, stored as word numbers. Each shard gets an
+FM-index (``word_index``), which lists its phrases with their counts, and the counts are added
+up over the shards. A phrase that occurs often enough has only parts that do. So words are
+counted first, then phrases of two and three frequent words, then longer ones in what is left
+of the shards when they are cut between the frequent phrases of three words.
+
+Up to three words, phrases are counted by a 64-bit hash, and one shard names each frequent one.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pulsekit.session import materialize
 
 #: Most words in a phrase.
 LONGEST = 5
+#: Most words in the phrases that are counted first.
+SHORT = 3
 #: Bytes of text in a shard, about.
 SHARD = 1 << 25
 #: Bytes of one text that are split into words at once.
@@ -82,60 +86,89 @@ def _shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield done()
 
 
-def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for shard, lang, packed, numbers in zip(*(frame[c] for c in ("shard", "lang", "words", "numbers")), strict=True):
-            words, numbers = _unpack(packed, numbers)
-            yield pd.DataFrame({"shard": shard, "lang": lang, "key": words[1:], "n": np.bincount(numbers, minlength=len(words))[1:]})
-
-
-def _pair_keys(lang: str, words: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """A hash of every two neighbouring words; 0 where one of them is no word."""
+def _hashes(lang: str, words: np.ndarray) -> np.ndarray:
+    """A hash of each word of a language, by number."""
     seed = xxhash.xxh3_64_intdigest(lang.encode("utf-8", "replace"))
-    hashed = np.frombuffer(b"".join([xxhash.xxh3_64_digest(w, seed) for w in words]), np.uint64)[numbers]
-    keys = hashed[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashed[1:]
-    keys = (keys ^ (keys >> np.uint64(32))) | np.uint64(1)
-    return np.where((numbers[:-1] > 0) & (numbers[1:] > 0), keys, np.uint64(0)).view(np.int64)
+    return np.frombuffer(b"".join([xxhash.xxh3_64_digest(w, seed) for w in words]), np.uint64)
 
 
-def _without_rare(words: np.ndarray, numbers: np.ndarray, known: pd.Series) -> np.ndarray:
-    """The text with 0 in place of words that are not known."""
-    frequent = set(known)
-    return np.where(np.array([w in frequent for w in words])[numbers], numbers, 0)
+def _keys(hashes: np.ndarray, *words: np.ndarray) -> np.ndarray:
+    """Keys of phrases, from the numbers of their first words, their second words and so on."""
+    keys = hashes[words[0]]
+    for word in words[1:]:
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes[word]
+        keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (keys ^ (keys >> np.uint64(29))).view(np.int64)
 
 
-def _pair_counts(shards: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """How often the shard has each pair of frequent words."""
-    found = []
+def _each(shards: pd.DataFrame) -> Iterator[tuple[int, str, np.ndarray, np.ndarray, np.ndarray]]:
     for shard, lang, packed, numbers in zip(*(shards[c] for c in ("shard", "lang", "words", "numbers")), strict=True):
         words, numbers = _unpack(packed, numbers)
-        keys, counts = np.unique(_pair_keys(lang, words, _without_rare(words, numbers, known["key"])), return_counts=True)
-        found.append(pd.DataFrame({"shard": shard, "key": keys, "n": counts})[keys != 0])
-    return pd.concat(found) if found else pd.DataFrame(columns=["shard", "key", "n"])
+        yield shard, lang, words, numbers, _hashes(lang, words)
+
+
+def _together(frames: list[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
+    return pd.concat(frames) if frames else pd.DataFrame(columns=columns)
+
+
+def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each shard has each word."""
+    for frame in frames:
+        for shard, _, words, numbers, hashes in _each(frame):
+            each = np.arange(1, len(words))
+            yield pd.DataFrame({"shard": shard, "key": _keys(hashes, each), "n": np.bincount(numbers, minlength=len(words))[1:]})
 
 
-def _phrase_counts(shards: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """Phrases of the shard in which every two neighbours are a frequent pair."""
+def _short_counts(shards: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """How often a shard has each phrase of two or three frequent words."""
     found = []
-    for lang, packed, numbers in zip(*(shards[c] for c in ("lang", "words", "numbers")), strict=True):
-        words, numbers = _unpack(packed, numbers)
-        linked = np.append(np.isin(_pair_keys(lang, words, numbers), known["key"].to_numpy(np.int64)), False)
-        kept = np.flatnonzero(linked | np.append(False, linked[:-1]))
-        if not len(kept):
-            continue
-        # a word that does not belong to the next one is followed by the end of a piece
-        place = np.arange(len(kept)) + np.append(0, np.cumsum(~linked[kept])[:-1])
-        text = np.zeros(place[-1] + 2, np.int64)
-        text[place] = numbers[kept]
-        for phrases, counts in WordIndex(text, LONGEST).phrases():
+    for shard, _, words, numbers, hashes in _each(shards):
+        frequent = np.isin(_keys(hashes, np.arange(len(words))), known["key"].to_numpy(np.int64))
+        frequent[0] = False
+        for phrases, n in WordIndex(np.where(frequent[numbers], numbers, 0), SHORT).phrases():
             if phrases.shape[1] > 1:
-                found.append(pd.DataFrame({"lang": lang, "phrase": [b" ".join(p) for p in words[phrases]], "n": counts}))
-    return pd.concat(found) if found else pd.DataFrame(columns=["lang", "phrase", "n"])
+                found.append(pd.DataFrame({"shard": shard, "key": _keys(hashes, *phrases.T), "n": n}))
+    return _together(found, ["shard", "key", "n"])
+
+
+def _phrases(shards: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """Frequent phrases that the shard has to name, and longer ones of which every ``SHORT`` words may be frequent."""
+    if known.empty:
+        return _together([], ["lang", "phrase", "n"])
+    found = []
+    known = known.sort_values("key")
+    keys, total, names = known["key"].to_numpy(np.int64), known["total"].to_numpy(np.int64), known["names"].to_numpy(bool)
+    for _, lang, words, numbers, hashes in _each(shards):
+        for size in range(1, SHORT + 1):
+            windows = np.lib.stride_tricks.sliding_window_view(numbers, size)
+            inside = np.flatnonzero(windows.all(axis=1))
+            key = _keys(hashes, *windows[inside].T)
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            hit = keys[at] == key
+            inside, at = inside[hit], at[hit]
+            at, first = np.unique(at, return_index=True)
+            first, at = first[names[at]], at[names[at]]
+            found.append(pd.DataFrame({"lang": lang, "phrase": [b" ".join(p) for p in words[windows[inside[first]]]], "n": total[at]}))
+        # ``inside`` now has the places of the frequent phrases of SHORT words; the text is cut between all others
+        linked = np.zeros(len(numbers), bool)
+        for word in range(SHORT - 1):
+            linked[inside + word] = True
+        kept = np.flatnonzero(linked | np.append(False, linked[:-1]))
+        if len(kept):
+            place = np.arange(len(kept)) + np.append(0, np.cumsum(~linked[kept])[:-1])
+            text = np.zeros(place[-1] + 2, np.int64)
+            text[place] = numbers[kept]
+            for phrases, n in WordIndex(text, LONGEST).phrases():
+                if phrases.shape[1] > SHORT:
+                    found.append(pd.DataFrame({"lang": lang, "phrase": [b" ".join(p) for p in words[phrases]], "n": n}))
+    return _together(found, ["lang", "phrase", "n"])
 
 
-def _frequent(counts: DataFrame, by: list[str], least: int) -> DataFrame:
-    """Rows whose key is counted at least ``least`` times over all shards; a key has one row per shard at most."""
-    return counts.withColumn("total", F.sum("n").over(Window.partitionBy(*by))).where(F.col("total") >= least)
+def _frequent(counts: DataFrame, least: int) -> DataFrame:
+    """Keys with at least ``least`` occurrences over all shards, for each shard that has them; the first one ``names`` them."""
+    same = Window.partitionBy("key")
+    return counts.select("shard", "key", F.sum("n").over(same).alias("total"), (F.min("shard").over(same) == F.col("shard")).alias("names")).where(
+        F.col("total") >= least)
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -146,13 +179,12 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     shards = materialize(texts.mapInPandas(_shards, "lang string, n long, words binary, numbers binary").withColumn(
         "shard", F.monotonically_increasing_id()))
-    whole, grouped = shards.groupBy("lang").agg(F.sum("n").alias("n_words")), shards.groupBy("shard")
-    words = materialize(_frequent(shards.mapInPandas(_word_counts, "shard long, lang string, key binary, n long"), ["lang", "key"], least))
-    pairs = _frequent(grouped.cogroup(words.groupBy("shard")).applyInPandas(_pair_counts, "shard long, key long, n long"), ["key"], least)
-    phrases = grouped.cogroup(pairs.select("shard", "key").groupBy("shard")).applyInPandas(
-        _phrase_counts, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    single = words.select("lang", F.col("key").alias("phrase"), F.col("total").alias("n")).distinct()
-    phrases = phrases.union(single).withColumn("phrase", F.col("phrase").cast("string"))
+    whole, grouped, counts = shards.groupBy("lang").agg(F.sum("n").alias("n_words")), shards.groupBy("shard"), "shard long, key long, n long"
+    words = materialize(_frequent(shards.mapInPandas(_word_counts, counts), least))
+    short = _frequent(grouped.cogroup(words.groupBy("shard")).applyInPandas(_short_counts, counts), least)
+    phrases = grouped.cogroup(short.union(words.where("names")).groupBy("shard")).applyInPandas(
+        _phrases, "lang string, phrase binary, n long").groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(
+        F.sum("n").alias("n")).where(F.col("n") >= least)
     return materialize(phrases.withColumn("size", F.size(F.split("phrase", " ")))), whole
 
 

@@ -141,8 +141,8 @@ def _requests(frame: pd.DataFrame) -> pd.DataFrame:
     tree, block, size, rank, trees = frame[["tree", "block", "size", "rank", "trees"]].iloc[0]
     wanted = [(tree, *w) for w in missing_nodes(np.unique(frame["place"].to_numpy()), size)]
     wanted += [(TOP, *w) for w in missing_nodes(np.array([rank]), trees)]
-    rows = [(tree, block, name, level, int(p)) for name, level, places in wanted for p in places]
-    return pd.DataFrame(rows, columns=["tree", "block", "node_tree", "level", "place"])
+    rows = [(block, name, level, int(p)) for name, level, places in wanted for p in places]
+    return pd.DataFrame(rows, columns=["block", "node_tree", "level", "place"])
 
 
 def _prove(checked: str) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -173,13 +173,15 @@ def prove(manifest: Manifest, leaves: DataFrame | None = None, checked: str = "d
     that is the root. A table without rows gives none.
     """
     leaves = manifest.leaves if leaves is None else leaves
-    blocks = leaves.join(manifest.trees, "tree").withColumn("block", F.floor(F.col("place") / BLOCK))
-    asked = blocks.select("tree", "block", "place", "size", "rank", "trees").groupBy("tree", "block").applyInPandas(
-        _requests, "tree string, block long, node_tree string, level int, place long")
+    # one name for a block, as rows dealt by their tree would stay together
+    block = F.concat_ws(" ", F.floor(F.col("place") / BLOCK), "tree")
+    blocks = leaves.join(manifest.trees, "tree").withColumn("block", block)
+    asked = blocks.select("block", "tree", "place", "size", "rank", "trees").groupBy("block").applyInPandas(
+        _requests, "block string, node_tree string, level int, place long")
     fetched = asked.join(manifest.nodes.withColumnRenamed("tree", "node_tree"), ["node_tree", "level", "place"])
     # ids go through pandas as text, which has a null of its own
-    proofs = blocks.select("tree", "block", F.col("doc_id").cast("string"), "place", "digest", F.col(checked).alias("checked"), "size", "rank", "trees").groupBy(
-        "tree", "block").cogroup(fetched.groupBy("tree", "block")).applyInPandas(
+    proofs = blocks.select("block", F.col("doc_id").cast("string"), "place", "digest", F.col(checked).alias("checked"), "size", "rank", "trees").groupBy(
+        "block").cogroup(fetched.groupBy("block")).applyInPandas(
         _prove("checked"), "doc_id string, leaf string, subroot string, proof_sha256 string, folded_root string")
     root = F.lit(manifest.root).cast("string")
     return proofs.select(F.col("doc_id").cast(leaves.schema["doc_id"].dataType), "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified"))

@@ -47,7 +47,7 @@ def test_collocations_equal_plain_counting(spark, monkeypatch):
     monkeypatch.setattr(collocations, "PIECE", 50)
     rng = random.Random(5)
     vocabulary = ["The", "the", "of", "été", "a\x00b", "x", "(y)", "New York City", "new York city hall", "no", "\x1c", "z\t"]
-    rows = [("en", None), ("en", ""), (None, " "), ("und", "x x"), ("en", "word " * 3000)]
+    rows = [("en", None), ("en", ""), (None, " "), ("und", "x x"), ("en", "word " * 3000), ("fr", "seul ici")]
     for _ in range(400):
         words = rng.choices(vocabulary, [9, 9, 8, 3, 2, 5, 1, 4, 2, 1, 1, 1], k=rng.randint(1, 40))
         rows.append((rng.choice(["en", "en", "en", "de", None, "und"]), "".join(w + rng.choice([" ", " ", "  ", ", ", ".\n", "\t"]) for w in words)))
