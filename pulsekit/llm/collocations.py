@@ -3,10 +3,10 @@
 Documents are cut into shards of one language, stored as word numbers. Each shard gets an
 FM-index (``word_index``), which lists its phrases with their counts, and the counts are added
 up over the shards. A phrase that occurs often enough has only parts that do. So words are
-counted first, then phrases of two and three frequent words, then longer ones in what is left
-of the shards when they are cut between the frequent phrases of three words.
+counted first, then pairs of frequent words, then longer phrases in what is left of the shards
+when they are cut between all other pairs.
 
-Up to three words, phrases are counted by a 64-bit hash, and one shard names each frequent one.
+Phrases are counted by a 64-bit hash, and one shard names each frequent one.
 """
 
 from __future__ import annotations
@@ -25,10 +25,8 @@ from pulsekit.session import materialize
 
 #: Most words in a phrase.
 LONGEST = 5
-#: Most words in the phrases that are counted first.
-SHORT = 3
 #: Bytes of text in a shard, about.
-SHARD = 1 << 25
+SHARD = 1 << 24
 #: Bytes of one text that are split into words at once.
 PIECE = 1 << 20
 #: Stands for the end of a piece of text. It is one of the signs that end them, so it is in no word.
@@ -92,13 +90,22 @@ def _hashes(lang: str, words: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join([xxhash.xxh3_64_digest(w, seed) for w in words]), np.uint64)
 
 
-def _keys(hashes: np.ndarray, *words: np.ndarray) -> np.ndarray:
-    """Keys of phrases, from the numbers of their first words, their second words and so on."""
-    keys = hashes[words[0]]
-    for word in words[1:]:
-        keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes[word]
-        keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (keys ^ (keys >> np.uint64(29))).view(np.int64)
+def _joined(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys of phrases that are one word longer, from those of the phrases and the hashes of the words."""
+    keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes
+    return (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _places(hashes: np.ndarray, numbers: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size up to ``longest``, where the phrases of a text start and their keys."""
+    at = np.flatnonzero(numbers)
+    keys = hashes[numbers[at]]
+    yield at, keys.view(np.int64)
+    for further in range(1, longest):
+        word = numbers[at + further]  # the text ends with 0, so there is a next place
+        inside = word > 0
+        at, keys = at[inside], _joined(keys[inside], hashes[word[inside]])
+        yield at, keys.view(np.int64)
 
 
 def _each(shards: pd.DataFrame) -> Iterator[tuple[int, str, np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,60 +122,60 @@ def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each shard has each word."""
     for frame in frames:
         for shard, _, words, numbers, hashes in _each(frame):
-            each = np.arange(1, len(words))
-            yield pd.DataFrame({"shard": shard, "key": _keys(hashes, each), "n": np.bincount(numbers, minlength=len(words))[1:]})
-
-
-def _short_counts(shards: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """How often a shard has each phrase of two or three frequent words."""
-    found = []
-    for shard, _, words, numbers, hashes in _each(shards):
-        frequent = np.isin(_keys(hashes, np.arange(len(words))), known["key"].to_numpy(np.int64))
-        frequent[0] = False
-        for phrases, n in WordIndex(np.where(frequent[numbers], numbers, 0), SHORT).phrases():
-            if phrases.shape[1] > 1:
-                found.append(pd.DataFrame({"shard": shard, "key": _keys(hashes, *phrases.T), "n": n}))
-    return _together(found, ["shard", "key", "n"])
-
-
-def _phrases(shards: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """Frequent phrases that the shard has to name, and longer ones of which every ``SHORT`` words may be frequent."""
-    if known.empty:
-        return _together([], ["lang", "phrase", "n"])
-    found = []
-    known = known.sort_values("key")
-    keys, total, names = known["key"].to_numpy(np.int64), known["total"].to_numpy(np.int64), known["names"].to_numpy(bool)
-    for _, lang, words, numbers, hashes in _each(shards):
-        for size in range(1, SHORT + 1):
-            windows = np.lib.stride_tricks.sliding_window_view(numbers, size)
-            inside = np.flatnonzero(windows.all(axis=1))
-            key = _keys(hashes, *windows[inside].T)
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            hit = keys[at] == key
-            inside, at = inside[hit], at[hit]
-            at, first = np.unique(at, return_index=True)
-            first, at = first[names[at]], at[names[at]]
-            found.append(pd.DataFrame({"lang": lang, "phrase": [b" ".join(p) for p in words[windows[inside[first]]]], "n": total[at]}))
-        # ``inside`` now has the places of the frequent phrases of SHORT words; the text is cut between all others
-        linked = np.zeros(len(numbers), bool)
-        for word in range(SHORT - 1):
-            linked[inside + word] = True
-        kept = np.flatnonzero(linked | np.append(False, linked[:-1]))
-        if len(kept):
-            place = np.arange(len(kept)) + np.append(0, np.cumsum(~linked[kept])[:-1])
-            text = np.zeros(place[-1] + 2, np.int64)
-            text[place] = numbers[kept]
-            for phrases, n in WordIndex(text, LONGEST).phrases():
-                if phrases.shape[1] > SHORT:
-                    found.append(pd.DataFrame({"lang": lang, "phrase": [b" ".join(p) for p in words[phrases]], "n": n}))
-    return _together(found, ["lang", "phrase", "n"])
+            yield pd.DataFrame({"shard": shard, "key": hashes[1:].view(np.int64), "n": np.bincount(numbers, minlength=len(words))[1:]})
+
+
+def _cut(numbers: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """What phrases of ``size`` words that start ``at`` these places cover, with 0 between words that none holds together."""
+    if size == 1:
+        text = np.zeros_like(numbers)
+        text[at] = numbers[at]
+        return text
+    linked = np.zeros(len(numbers), bool)
+    for word in range(size - 1):
+        linked[at + word] = True
+    kept = np.flatnonzero(linked | np.append(False, linked[:-1]))
+    place = np.arange(len(kept)) + np.cumsum(~linked[kept]) - ~linked[kept]
+    text = np.zeros(place[-1] + 2 if len(kept) else 1, np.int32)
+    text[place] = numbers[kept]
+    return text
+
+
+def _longer_counts(known_size: int, longest: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """How often a shard has each phrase of up to ``longest`` words whose parts of ``known_size`` words are known."""
+    def longer_counts(shards: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for shard, _, _, numbers, hashes in _each(shards):
+            *_, (at, keys) = _places(hashes, numbers, known_size)
+            text = _cut(numbers, at[np.isin(keys, known["key"].to_numpy(np.int64))], known_size)
+            for phrases, n in WordIndex(text, longest).phrases():
+                if phrases.shape[1] > known_size:
+                    keys = hashes[phrases[:, 0]]
+                    for word in phrases.T[1:]:
+                        keys = _joined(keys, hashes[word])
+                    found.append(pd.DataFrame({"shard": shard, "key": keys.view(np.int64), "n": n}))
+        return _together(found, ["shard", "key", "n"])
+    return longer_counts
+
+
+def _names(shards: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """The phrases that have the known keys, with their counts over all shards."""
+    found, known = [], known.sort_values("key")
+    keys, total = known["key"].to_numpy(np.int64), known["total"].to_numpy(np.int64)
+    for _, lang, words, numbers, hashes in _each(shards) if len(keys) else ():
+        for size, (at, held) in enumerate(_places(hashes, numbers, LONGEST), 1):
+            hit = np.isin(held, keys)
+            held, first = np.unique(held[hit], return_index=True)
+            phrases = words[numbers[at[hit][first][:, None] + np.arange(size)]]
+            found.append(pd.DataFrame({"lang": lang, "phrase": [b" ".join(p) for p in phrases], "size": size, "n": total[np.searchsorted(keys, held)]}))
+    return _together(found, ["lang", "phrase", "size", "n"])
 
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
     """Keys with at least ``least`` occurrences over all shards, for each shard that has them; the first one ``names`` them."""
     same = Window.partitionBy("key")
-    return counts.select("shard", "key", F.sum("n").over(same).alias("total"), (F.min("shard").over(same) == F.col("shard")).alias("names")).where(
-        F.col("total") >= least)
+    return materialize(counts.select("shard", "key", F.sum("n").over(same).alias("total"), (
+        F.min("shard").over(same) == F.col("shard")).alias("names")).where(F.col("total") >= least))
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -180,12 +187,13 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     shards = materialize(texts.mapInPandas(_shards, "lang string, n long, words binary, numbers binary").withColumn(
         "shard", F.monotonically_increasing_id()))
     whole, grouped, counts = shards.groupBy("lang").agg(F.sum("n").alias("n_words")), shards.groupBy("shard"), "shard long, key long, n long"
-    words = materialize(_frequent(shards.mapInPandas(_word_counts, counts), least))
-    short = _frequent(grouped.cogroup(words.groupBy("shard")).applyInPandas(_short_counts, counts), least)
-    phrases = grouped.cogroup(short.union(words.where("names")).groupBy("shard")).applyInPandas(
-        _phrases, "lang string, phrase binary, n long").groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least)
-    return materialize(phrases.withColumn("size", F.size(F.split("phrase", " ")))), whole
+    known = _frequent(shards.mapInPandas(_word_counts, counts), least)
+    named = known.where("names")
+    for known_size, longest in ((1, 2), (2, LONGEST)):
+        known = _frequent(grouped.cogroup(known.groupBy("shard")).applyInPandas(_longer_counts(known_size, longest), counts), least)
+        named = named.union(known.where("names"))
+    phrases = grouped.cogroup(named.groupBy("shard")).applyInPandas(_names, "lang string, phrase binary, size int, n long")
+    return materialize(phrases.withColumn("phrase", F.col("phrase").cast("string"))), whole
 
 
 def _part(first: int, count: Column) -> Column:
