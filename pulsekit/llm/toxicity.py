@@ -131,26 +131,34 @@ def flagged_sample(docs: DataFrame, flags: DataFrame, rows: int) -> tuple[list[n
     return [np.asarray(k, np.int64) for k in sample["keys"]], sample["toxic"].to_numpy() > 0
 
 
-def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Expected severity of every whole text.
+def with_severity(docs: DataFrame, model: SeverityModel, name: str) -> DataFrame:
+    """Add a column ``name`` with ``severity`` (0 to the highest grade), ``p_toxic`` (chance of a grade
+    above 0) and ``toxic``, whether that is at least ``TOXIC_FROM``, of every whole text.
 
-    Returns one row per input row: ``doc_id``, ``severity`` (0 to the highest grade),
-    ``p_toxic`` (chance of a grade above 0) and ``toxic``, whether that is at least ``TOXIC_FROM``.
-    Null and empty texts hold no words and score as such.
+    Null and empty texts hold no words and score as such; repeated rows score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("severity double, p_toxic double")
+    @F.pandas_udf("severity double, p_toxic double, toxic boolean")
     def of(texts: pd.Series) -> pd.DataFrame:
         total = np.array([shared.value.total(word_keys(t)) for t in texts], np.float64)
         above = shared.value.above(total)
-        return pd.DataFrame({"severity": above.sum(1), "p_toxic": above[:, 0]})
+        return pd.DataFrame({"severity": above.sum(1), "p_toxic": above[:, 0], "toxic": above[:, 0] >= TOXIC_FROM})
+
+    return docs.withColumn(name, of("text"))
+
+
+def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """One row per input row: ``doc_id`` and the fields of ``with_severity``. An empty table gives an empty result."""
+    return with_severity(docs.select("doc_id", "text"), model, "scored").select("doc_id", "scored.*")
+
 
-    return docs.select("doc_id", of("text").alias("scored")).select(
-        "doc_id", "scored.severity", "scored.p_toxic", (F.col("scored.p_toxic") >= TOXIC_FROM).alias("toxic"))
+def fit_on_flags(docs: DataFrame, flags: DataFrame, sample: int = 6_000, grades: int = 3) -> SeverityModel:
+    """Fit a model on at most ``sample`` flagged documents; without toxic ones nothing is ever severe."""
+    keys, toxic = flagged_sample(docs, flags, sample)
+    return fit_severity(keys, grades_from_flags(keys, toxic, grades))
 
 
 def toxic_documents(docs: DataFrame, flags: DataFrame, sample: int = 6_000, grades: int = 3) -> DataFrame:
     """Fit on at most ``sample`` flagged documents and score all: see ``score_severity``."""
-    keys, toxic = flagged_sample(docs, flags, sample)
-    return score_severity(docs, fit_severity(keys, grades_from_flags(keys, toxic, grades)))
+    return score_severity(docs, fit_on_flags(docs, flags, sample, grades))
