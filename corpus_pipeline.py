@@ -3,6 +3,9 @@
 Toxic documents go, one document of each near-duplicate group stays, repeated passages are
 cut, sources are mixed to their weights, and what is left is packed into batches. Each
 stage is written as Parquet before the next one reads it.
+
+Stages decide about rows, not ids: rows without an id and rows that repeat one are treated
+like all others. ``docs`` is a stored table, whose rows are read in the same order each time.
 """
 
 from __future__ import annotations
@@ -16,24 +19,40 @@ from pulsekit.llm import mixing, packing, passages, simhash, toxicity
 from pulsekit.session import new_work_dir
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """The documents with a number for each row, their numbers (as ``doc_id``) with the texts, and the number's column."""
+    row = _free_name(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    return numbered, numbered.select(F.col(row).alias("doc_id"), "text"), row
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that are not judged toxic; rows without an id are kept."""
-    judged = toxicity.toxic_documents(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return docs.join(judged.where("toxic").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the documents that are not judged toxic."""
+    model, severity = toxicity.fit_on_flags(docs, spark.read.parquet(f"{root}/labels.parquet")), _free_name(docs, "severity")
+    return toxicity.with_severity(docs, model, severity).where(~F.col(severity)["toxic"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, words=3, distance=3)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near duplicates."""
+    numbered, texts, row = _numbered(docs)
+    copies = simhash.near_duplicates(texts, words=3, distance=3).where("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut the words that an earlier document holds in the same 13-word window."""
-    cut = passages.remove_repeated_passages(docs, window=13).where("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("kept", "text")
-    return docs.join(cut, "doc_id", "left").withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("kept").isNotNull(), F.length("kept")).otherwise(F.col("n_chars")).cast("long")).select(*docs.columns)
+    """Cut the words that an earlier document holds in the same 13-word window; ``n_chars`` follows the text."""
+    numbered, texts, row = _numbered(docs)
+    kept = _free_name(docs, "kept")
+    cut = passages.remove_repeated_passages(texts, window=13).where("n_removed > 0").select(F.col("doc_id").alias(row), F.col("kept").alias(kept))
+    n_chars = F.when(F.col(kept).isNotNull(), F.length(kept)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return numbered.join(cut, row, "left").withColumns({"text": F.coalesce(kept, "text"), "n_chars": n_chars}).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,8 +61,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Assign each document to a padded batch."""
-    return packing.pack(docs)
+    """Assign each document to a padded batch: the documents with the columns of ``packing.pack``."""
+    numbered, texts, row = _numbered(docs)
+    places = packing.pack(texts).withColumnRenamed("doc_id", row)
+    places = places.withColumnsRenamed({c: _free_name(docs, c) for c in places.columns if c != row})
+    return numbered.join(places, row).drop(row)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -56,7 +78,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the packed batches."""
+    """Apply all stages to the table ``documents`` and return its texts in packed batches."""
     docs, folder = spark.read.parquet(f"{root}/documents.parquet"), new_work_dir(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, root).write.parquet(f"{folder}/{name}")
