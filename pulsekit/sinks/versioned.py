@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(place)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, place = _fs(spark, path)
+    return fs.getContentSummary(place).getLength()
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest complete version, or None."""
     fs, root = _fs(spark, table)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators import averages, messages as M, windows
 from pulsekit.operators.series import resolve_versions
-from pulsekit.streaming import jobs
+from pulsekit.sources.tables import MESSAGE_SCHEMA
+from pulsekit.streaming import jobs, landing
 from pulsekit.streaming.topic import TopicSource, read_messages_stream
 import support
 
@@ -86,19 +87,67 @@ def test_batch_average_stream_equals_batch_across_cuts(spark, scratch):
     assert rejected.count() == M.decode_rejects(src).count()
 
 
+def _landed_sizes(folder):
+    """Bytes of the files of each topic, and of each file but for its last line."""
+    found = {}
+    for path in glob.glob(os.path.join(folder, "topic=*", "part=*", "*.txt")):
+        with open(path, "rb") as lines:
+            text = lines.read()
+        found.setdefault(path.split("topic=")[1].split("/")[0], []).append((len(text), text[:-1].rfind(b"\n") + 1))
+    return found
+
+
 def test_landing_keeps_every_value_once_in_bounded_files(spark, scratch):
     src, files = _split_capture(spark, scratch)
-    folder, out, ck = (os.path.join(scratch, x) for x in ("in", "landed", "ck"))
+    folder, out, ck, merged = (os.path.join(scratch, x) for x in ("in", "landed", "ck", "merged"))
     target = 20_000
-    longest = src.select(F.max(F.octet_length("value"))).first()[0]
-    _run_in_two_parts(spark, files, folder,
-                      lambda msgs: jobs.start_landing(msgs, out, ck, jobs.records_per_file(target, longest),
-                                                      available_now=True))
-    landed = spark.read.text(out)
+    _run_in_two_parts(spark, files, folder, lambda msgs: landing.start_landing(msgs, out, ck, target, available_now=True))
+    landing.write_lines(landing.read_landed(spark, out), merged, 10**6, target)
+    want = M.distinct_messages(src, ["value"]).select("topic", F.coalesce("value", F.lit("")).alias("value"))
+    for place in (out, merged):
+        assert _rows(landing.read_landed(spark, place), ["topic", "value"]) == _rows(want, ["topic", "value"])
+        assert all(before < target for sizes in _landed_sizes(place).values() for _, before in sizes)
+    assert all(sum(size < target / 2 for size, _ in sizes) <= 1 for sizes in _landed_sizes(merged).values())
+
+
+def test_one_long_line_does_not_make_small_files(spark, scratch):
+    rows = [("t", "x" * 99)] * 1000 + [("t", "y" * 50_000)] + [("t", "é" * 49 + "z")] * 1000 + [("u", "")] * 3
+    lines = spark.createDataFrame(rows, "topic string, value string").coalesce(1)
+    parts = landing.cut_by_size(lines, 40_000).groupBy("topic", "part").agg(F.sum(F.octet_length("value") + 1).alias("size")).collect()
+    assert sorted((r["topic"], r["size"]) for r in parts) == [("t", 10_000)] * 2 + [("t", 40_000)] * 4 + [("t", 70_001), ("u", 3)]
+
+
+def test_intake_is_bounded_and_resumes(spark, scratch):
+    src = spark.read.parquet(os.path.join(support.data_root("odd"), "sensor_messages.parquet")).limit(2000)
+    laid, out, ck = (os.path.join(scratch, x) for x in ("laid", "landed", "ck"))
+    landing.lay_out(src, laid, 100)
+
+    def take():
+        return landing.start_intake(read_messages_stream(spark, TopicSource(folder=laid, per_trigger=1)), out, ck)
+
+    query = take()
+    while not query.recentProgress and query.isActive:
+        query.awaitTermination(1)
+    query.stop()
+    query = take()
+    query.awaitTermination()
+    assert all(p["numInputRows"] <= 100 for p in query.recentProgress)
     want = M.distinct_messages(src, ["value"]).select("topic", F.coalesce("value", F.lit("")).alias("value"))
-    assert _rows(landed, ["topic", "value"]) == _rows(want, ["topic", "value"])
-    for path in glob.glob(os.path.join(out, "topic=*", "*.txt")):
-        assert os.path.getsize(path) <= target
+    assert _rows(spark.read.parquet(out), ["topic", "value"]) == _rows(want, ["topic", "value"])
+
+
+def test_copies_are_dropped_with_a_row_of_state_per_block(spark, scratch):
+    """A partition that lags, copies within and across triggers, and offsets far apart."""
+    folder, out, ck = (os.path.join(scratch, x) for x in ("in", "once", "ck"))
+    triggers = [[(0, o) for o in range(3000)] + [(1, 5)] * 3, [(0, o) for o in range(2000, 9000)], [(1, o) for o in range(100)] + [(0, 10**12)] * 2]
+    query = None
+    for trigger in triggers:
+        spark.createDataFrame([(o, p, "sensor", None, f"{p}-{o}", None) for p, o in trigger], MESSAGE_SCHEMA).write.mode("append").parquet(folder)
+        query = jobs.start_dedup(read_messages_stream(spark, TopicSource(folder=folder)), out, ck, available_now=True)
+        query.awaitTermination()
+    found = [(r["partition"], r["offset"]) for r in spark.read.parquet(out).collect()]
+    assert sorted(found) == sorted({row for trigger in triggers for row in trigger})
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5
 
 
 def test_dedup_and_quarantine_streams(spark, scratch):
