@@ -31,6 +31,8 @@ MIN_PRIOR = 5
 Z_LIMIT = 3.0
 ALPHA = 0.2
 ORDER = ("time", "partition", "offset")
+#: Seconds of a user that one window looks through.
+SPAN_S = 3600
 
 
 def zscore(readings: DataFrame, prior_s: int = PRIOR_S, min_prior: int = MIN_PRIOR,
@@ -41,10 +43,15 @@ def zscore(readings: DataFrame, prior_s: int = PRIOR_S, min_prior: int = MIN_PRI
     per_sec = (readings.groupBy("id", "time")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum(hr).alias("_s1"), F.sum((hr * hr).cast("decimal(38,0)")).alias("_s2"))
                .withColumn("_sec", F.unix_seconds("time")))
-    w = Window.partitionBy("id").orderBy("_sec").rangeBetween(-prior_s, -1)
-    prior = per_sec.select("id", "time",
+    # a user's seconds are cut into spans, each of which also holds the end of the one before it
+    span = max(SPAN_S, prior_s)
+    own = F.floor(F.col("_sec") / span)
+    per_sec = per_sec.withColumn("_own", own).withColumn("_span", F.explode(
+        F.when(F.pmod("_sec", F.lit(span)) >= span - prior_s, F.array(own, own + 1)).otherwise(F.array(own))))
+    w = Window.partitionBy("id", "_span").orderBy("_sec").rangeBetween(-prior_s, -1)
+    prior = per_sec.select("id", "time", "_own", "_span",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("n_prior"),
-                           F.sum("_s1").over(w).alias("_p1"), F.sum("_s2").over(w).alias("_p2"))
+                           F.sum("_s1").over(w).alias("_p1"), F.sum("_s2").over(w).alias("_p2")).where("_span = _own").drop("_own", "_span")
     joined = readings.join(prior, ["id", "time"])
     n = F.col("n_prior").cast("decimal(38,0)")
     p1, p2 = F.col("_p1").cast("decimal(38,0)"), F.col("_p2").cast("decimal(38,0)")
@@ -60,13 +67,17 @@ def sequence(readings: DataFrame, key: str = "id", order=ORDER) -> DataFrame:
     """Add ``seq`` (1-based position within ``key`` by ``order``).
 
     The position is the count of the key's readings in earlier seconds (a
-    prefix sum over the per-second count table) plus the rank within the
-    second.
+    prefix sum over the per-second count table, within hours and then over
+    their totals) plus the rank within the second.
     """
     t, rest = order[0], list(order[1:])
     per_t = readings.groupBy(key, t).agg(F.count(F.lit(1)).alias("_c"))
-    w_prev = Window.partitionBy(key).orderBy(t).rowsBetween(Window.unboundedPreceding, -1)
-    base = per_t.select(key, t, F.coalesce(F.sum("_c").over(w_prev), F.lit(0)).alias("_base"))
+    per_t = per_t.withColumn("_span", F.floor(F.unix_seconds(t) / SPAN_S))
+    of_key, of_span = Window.partitionBy(key).orderBy("_span"), Window.partitionBy(key, "_span").orderBy(t)
+    spans = per_t.groupBy(key, "_span").agg(F.sum("_c").alias("_n")).select(
+        key, "_span", (F.sum("_n").over(of_key) - F.col("_n")).alias("_earlier"))
+    base = per_t.withColumn("_inside", F.sum("_c").over(of_span) - F.col("_c")).join(spans, [key, "_span"]).select(
+        key, t, (F.col("_earlier") + F.col("_inside")).alias("_base"))
     w_in = Window.partitionBy(key, t).orderBy(*rest)
     ranked = readings.withColumn("_r", F.row_number().over(w_in))
     return ranked.join(base, [key, t]).withColumn("seq", (F.col("_base") + F.col("_r")).cast("long")) \

@@ -88,7 +88,7 @@ def decode(df: DataFrame, keep: Sequence[str], fields: list) -> DataFrame:
 def _decoded(messages: DataFrame, fields: list, topic: str | None, keep: Sequence[str]) -> DataFrame:
     src = messages if topic is None else messages.where(F.col("topic") == topic)
     keep_cols = list(dict.fromkeys(["partition", "offset", *keep]))
-    src = spread_scan(src.select(*dict.fromkeys([*keep_cols, "value"])))
+    src = spread_scan(src.select(*dict.fromkeys([*keep_cols, "value"])), "partition", "offset")
     return decode(src, keep_cols, fields).distinct()
 
 

@@ -63,3 +63,12 @@ def read_current(spark: SparkSession, table: str, fmt: str = "parquet") -> DataF
     if path is None:
         raise FileNotFoundError(f"no complete version under {table}")
     return spark.read.format(fmt).load(path)
+
+
+def read_newest_batch(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete batch of a table in which every batch, ``batch_id=<n>``, holds the whole result."""
+    fs, root = _fs(spark, table)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = {int(s.getPath().getName().removeprefix("batch_id=")): s.getPath() for s in fs.listStatus(root)
+             if s.getPath().getName().startswith("batch_id=") and fs.exists(marker(s.getPath(), "_SUCCESS"))}
+    return spark.read.parquet(found[max(found)].toString())

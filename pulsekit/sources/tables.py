@@ -63,17 +63,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Deal a scan's rows over the session's cores, if ``spark.pulsekit.spreadScans`` is true.
+def spread_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan's rows over the session's cores by ``keys``, if ``spark.pulsekit.spreadScans`` is true.
 
     One large Parquet row group is read by one task, which then also decodes all its JSON.
     Where the files are that coarse, this setting trades a shuffle of the raw rows for
-    parallel decoding. It is off by default.
+    parallel decoding. It is off by default. Rows with equal keys stay together, so a later
+    grouping by these and more columns needs no further shuffle.
     """
     spark = df.sparkSession
     if df.isStreaming or spark.conf.get("spark.pulsekit.spreadScans", "false") != "true":
         return df
-    return df.repartition(spark.sparkContext.defaultParallelism)
+    return df.repartition(spark.sparkContext.defaultParallelism, *keys)
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators import averages, messages as M, windows
 from pulsekit.operators.series import resolve_versions
+from pulsekit.plans import streams
 from pulsekit.sources.tables import MESSAGE_SCHEMA
 from pulsekit.streaming import jobs, landing
 from pulsekit.streaming.topic import TopicSource, read_messages_stream
@@ -201,6 +202,18 @@ def test_lateness_stream_emits_closed_windows_with_bounded_state(spark, scratch)
     assert max(state_rows) < everything.count()
 
 
+def test_closed_windows_hold_all_their_readings(spark):
+    """But for windows of 1970, where devices without a clock date their readings: these are late."""
+    root = support.data_root("sf0.001")
+    readings = M.typed_readings(spark.read.parquet(f"{root}/sensor_messages.parquet"), keep=()).withColumn("readings", F.lit(1))
+    newest = readings.agg(F.max("time")).first()[0]
+    counts = readings.groupBy("id", F.window("time", windows.SIZE, windows.SLIDE).alias("w")).agg(F.count("hr").alias("readings"))
+    closed = windows.window_stats(readings).join(counts.select("id", F.col("w.start").alias("window_start"), "readings"), ["id", "window_start"]).where(
+        (F.col("window_end") <= F.lit(newest) - F.expr("interval 2 minutes")) & (F.year("window_end") > 1970))
+    cols = ["window_start", "window_end", "id", "readings", "avg_hr", "max_hr", "min_hr"]
+    assert _rows(streams.stream_closed_windows(spark, root), cols) == _rows(closed, cols)
+
+
 def test_lagging_partitions_lose_no_message(spark, scratch):
     """Topic partitions arrive one after another, hours of broker time apart, one per trigger."""
     src = spark.read.parquet(os.path.join(support.data_root("odd"), "sensor_messages.parquet"))
