@@ -1,24 +1,36 @@
 """Document quality from two classifiers that teach each other.
 
 One classifier sees the text's content, the other the page's metadata (source, language
-and length). Each round, either labels the unlabelled documents it is surest of for the
+and length). Each round, either labels the documents without a label that it is sure of for the
 other one. Both are then calibrated on labelled documents that neither was trained on,
 and their calibrated log-odds are combined into one quality score for every document.
+
+The labelled documents are a bounded sample. Those without a label are all the others: Spark
+adds up what each contributes to a step of the fit, so that even a rare source has its say.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+from pulsekit.session import materialize
 
-#: Share of documents, by confidence, that a view may label for the other in a round.
-SHARE = 0.1
-#: Confidence that a pseudo-label needs.
+#: Confidence from which a view labels a document for the other one.
 SURE = 0.97
+#: Rounds of teaching, and steps of the fit in each.
+ROUNDS, STEPS = 3, 2
+#: Numbers in the view of the content and in both views.
+CONTENT, BOTH = 259, 387
+
+#: Per view: the number of documents, and the gradient and the Hessian of their loss.
+Sums = list[tuple[float, np.ndarray, np.ndarray]]
 
 
 def content_view(text: bytes | None) -> np.ndarray:
@@ -44,15 +56,24 @@ def metadata_view(source: str | None, lang: str | None, n_chars: float | None) -
     return view
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 8) -> np.ndarray:
-    """Ridge logistic regression by Newton's method; the last weight is the intercept."""
+def _loss_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian of the logistic loss; the last weight is the intercept."""
     x = np.column_stack([x, np.ones(len(x))])
-    weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
+    p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return x.T @ (p - y), (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+
+
+def _step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """One step of Newton's method for ridge regression."""
+    ridge = np.full(len(weights), penalty)
     ridge[-1] = 1e-3
+    return weights - np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 8) -> np.ndarray:
+    weights = np.zeros(x.shape[1] + 1)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        hessian = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge)
-        weights = weights - np.linalg.solve(hessian, x.T @ (p - y) + ridge * weights)
+        weights = _step(weights, *_loss_sums(x, y, weights))
     return weights
 
 
@@ -60,30 +81,37 @@ def log_odds(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(x @ weights[:-1] + weights[-1], -30, 30)
 
 
+def taught_sums(views: list[np.ndarray], teachers: list[np.ndarray], weights: list[np.ndarray], sure_from: float = SURE) -> Sums:
+    """What documents without a label add to a step: each view learns those that the other one is sure of."""
+    sums = []
+    for i, view in enumerate(views):
+        odds = log_odds(views[1 - i], teachers[1 - i])
+        sure = np.abs(odds) >= np.log(sure_from / (1 - sure_from))
+        sums.append((float(sure.sum()), *_loss_sums(view[sure], (odds[sure] > 0).astype(float), weights[i])))
+    return sums
+
+
 class QualityModel:
     """The two views' weights and how their log-odds combine."""
 
-    def __init__(self, views: list[np.ndarray], label: np.ndarray, rounds: int = 4):
-        """``views``: one matrix per view over the same documents; ``label``: 1, 0, or -1 if unlabelled.
+    def __init__(self, views: list[np.ndarray], label: np.ndarray, others: Callable[[list[np.ndarray], list[np.ndarray]], Sums]):
+        """``views``: one matrix per view over the labelled documents; ``label``: 1 or 0; ``others`` gives the
+        ``taught_sums`` of all documents without a label.
 
-        Every fourth label calibrates; both kinds must occur among those and among the others.
+        Every fourth label calibrates; both kinds must occur among those and among the others. What
+        the views teach each other weighs as much as the labels, however many documents there are.
         """
-        labelled = np.flatnonzero(label >= 0)
-        held_out, taught = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-        free = np.flatnonzero(label < 0)
-        pools = [{int(i): int(label[i]) for i in taught} for _ in views]
-        for turn in range(rounds + 1):
-            self.weights = []
-            for view, pool in zip(views, pools, strict=True):
-                rows = np.fromiter(pool, np.int64)
-                self.weights.append(fit_logistic(view[rows], np.fromiter(pool.values(), np.float64)))
-            if turn == rounds or not len(free):
-                break
-            for i, view in enumerate(views):
-                odds = log_odds(view[free], self.weights[i])
-                surest = np.argsort(-np.abs(odds), kind="stable")[:int(SHARE * len(free)) + 1]
-                for k in surest[np.abs(odds[surest]) >= np.log(SURE / (1 - SURE))]:
-                    pools[1 - i].setdefault(int(free[k]), int(odds[k] > 0))
+        held_out = np.arange(len(label)) % 4 == 0
+        taught, y = [v[~held_out] for v in views], label[~held_out].astype(float)
+        self.weights = [fit_logistic(v, y) for v in taught]
+        for _ in range(ROUNDS):
+            teachers = self.weights
+            for _ in range(STEPS):
+                added, moved = others(teachers, self.weights), []
+                for view, weights, (n, gradient, hessian) in zip(taught, self.weights, added, strict=True):
+                    own, share = _loss_sums(view, y, weights), min(1.0, len(y) / max(n, 1))
+                    moved.append(_step(weights, own[0] + share * gradient, own[1] + share * hessian))
+                self.weights = moved
         odds = np.column_stack([log_odds(v[held_out], w) for v, w in zip(views, self.weights, strict=True)])
         self.mix = fit_logistic(odds, label[held_out].astype(float))
 
@@ -92,14 +120,6 @@ class QualityModel:
         return 1 / (1 + np.exp(-log_odds(odds, self.mix)))
 
 
-def fit_quality(views: list[np.ndarray], label: np.ndarray) -> QualityModel | float:
-    """The fitted model, or one quality for all where there are too few labels of either kind to teach and calibrate with."""
-    given = label[label >= 0]
-    if all(len(np.unique(part)) == 2 for part in (given[::4], np.delete(given, np.s_[::4]))):
-        return QualityModel(views, label)
-    return float(given.mean()) if len(given) else 0.5
-
-
 def _columns() -> list[Column]:
     return [F.col("text").cast("binary"), F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("double")]
 
@@ -109,46 +129,68 @@ def _views(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Seri
             np.array([metadata_view(*m) for m in zip(source, lang, n_chars, strict=True)]).reshape(-1, 128)]
 
 
-def fitting_sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Both views and the labels of bounded samples, chosen by a hash of the document id."""
-    given = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("label"))
-    order = (F.xxhash64("doc_id"), F.col("doc_id"))
-    others = docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-    chosen = given.orderBy(*order).limit(labelled).union(
-        others.select("doc_id", F.lit(-1)).orderBy(*order).limit(unlabelled))
+def _unpacked(packed: pd.Series) -> list[np.ndarray]:
+    both = np.frombuffer(b"".join(packed), np.float16).reshape(-1, BOTH).astype(np.float64)
+    return [both[:, :CONTENT], both[:, CONTENT:]]
+
+
+def document_views(docs: DataFrame, labels: DataFrame, labelled: int) -> DataFrame:
+    """``doc_id``, both ``views`` packed, and the ``label`` of at most ``labelled`` documents, chosen by a hash of their id."""
+    given = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    chosen = given.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf(BinaryType())
     def both(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
-        return pd.Series(list(np.concatenate(_views(text, source, lang, n_chars), axis=1).astype(np.float32)))
+        parts = [np.concatenate(_views(*(c.iloc[at:at + 1000] for c in (text, source, lang, n_chars))), axis=1).astype(np.float16)
+                 for at in range(0, len(text), 1000)]
+        return pd.Series([row.tobytes() for part in parts for row in part], dtype=object)
+
+    return docs.select("doc_id", both(*_columns()).alias("views")).join(F.broadcast(chosen), "doc_id", "left")
 
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", both(*_columns()).alias("views")).toPandas()
-    rows = rows.sort_values(["doc_id", "label"], ignore_index=True)
-    views = np.stack(rows["views"]) if len(rows) else np.zeros((0, 387))
-    return [views[:, :259], views[:, 259:]], rows["label"].to_numpy()
 
+def summed_over(free: DataFrame, sure_from: float = SURE) -> Callable[[list[np.ndarray], list[np.ndarray]], Sums]:
+    """``taught_sums`` over all rows of a table with packed ``views``."""
+    sizes = [CONTENT + 1, BOTH - CONTENT + 1]
 
-def score_quality(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 6000) -> DataFrame:
+    def over(teachers: list[np.ndarray], weights: list[np.ndarray]) -> Sums:
+        def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = [np.zeros(1 + size + size * size) for size in sizes]
+            for frame in frames:
+                for at in range(0, len(frame), 4000):
+                    for whole, (n, *parts) in zip(total, taught_sums(_unpacked(frame["views"].iloc[at:at + 4000]), teachers, weights, sure_from), strict=True):
+                        whole += np.concatenate([[n], *map(np.ravel, parts)])
+            for view, whole in enumerate(total):
+                cell = np.flatnonzero(whole)
+                yield pd.DataFrame({"view": view, "cell": cell, "value": whole[cell]})
+
+        total = [np.zeros(1 + size + size * size) for size in sizes]
+        for row in free.select("views").mapInPandas(add_up, "view int, cell int, value double").groupBy("view", "cell").agg(F.sum("value")).collect():
+            total[row[0]][row[1]] = row[2]
+        return [(t[0], t[1:size + 1], t[size + 1:].reshape(size, size)) for t, size in zip(total, sizes, strict=True)]
+    return over
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, labelled: int = 6000) -> DataFrame:
     """Quality of every document, 0 to 1, and whether to keep it.
 
     ``docs`` has ``doc_id, text, source, lang, n_chars``; ``labels`` has ``doc_id`` and
-    ``quality`` (1 good, 0 bad). At most ``labelled`` and ``unlabelled`` documents fit the
-    model; all are scored, over their whole texts. Returns one row per input row: ``doc_id``,
-    ``quality`` and ``keep`` (quality at least one half). Nulls in any column are a value of
-    their own. An empty document table gives an empty result. Where the sample lacks good or
-    bad documents, all get the share of good ones among the labelled, or one half without labels.
+    ``quality`` (1 good, 0 bad). At most ``labelled`` labels are used; all other documents take part
+    as those without a label. Returns one row per input row: ``doc_id``, ``quality`` and ``keep``
+    (quality at least one half). Nulls in any column are a value of their own; of several labels
+    for one id the lowest counts. An empty document table gives an empty result. Where the
+    sample lacks good or bad documents, all get the share of good ones among the labelled, or
+    one half without labels.
     """
-    views, label = fitting_sample(docs, labels, labelled, unlabelled)
-    if not len(label):
-        return docs.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(True).alias("keep")).limit(0)
-    model = fit_quality(views, label)
-    if isinstance(model, float):
-        return docs.select("doc_id", F.lit(model).alias("quality"), F.lit(model >= 0.5).alias("keep"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    seen = materialize(document_views(docs, labels, labelled))
+    sample = seen.where("label is not null").toPandas().sort_values(["doc_id", "views"], ignore_index=True)
+    views, label = _unpacked(sample["views"]), sample["label"].to_numpy()
+    if any(len(np.unique(part)) < 2 for part in (label[::4], np.delete(label, np.s_[::4]))):
+        share = float(label.mean()) if len(label) else 0.5
+        return seen.select("doc_id", F.lit(share).alias("quality"), F.lit(share >= 0.5).alias("keep"))
+    shared = docs.sparkSession.sparkContext.broadcast(QualityModel(views, label, summed_over(seen.where("label is null"))))
 
     @F.pandas_udf("double")
-    def quality(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
-        parts = [shared.value.quality(_views(*(c.iloc[at:at + 1000] for c in (text, source, lang, n_chars))))
-                 for at in range(0, len(text), 1000)]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+    def quality(packed: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.quality(_unpacked(packed)))
 
-    return docs.select("doc_id", quality(*_columns()).alias("quality")).withColumn("keep", F.col("quality") >= 0.5)
+    return seen.select("doc_id", quality("views").alias("quality")).withColumn("keep", F.col("quality") >= 0.5)

@@ -308,6 +308,23 @@ def test_quality_on_documents_held_out(spark):
         assert {r["keep"] for r in cotraining.score_quality(docs, some).collect()} == {keep}
 
 
+def test_every_document_without_a_label_teaches(spark):
+    """The sums over a table equal those over its rows, and one rare source changes the model."""
+    docs, labels = labelled(spark, 400)
+    rare = docs.where("doc_id >= 300").withColumn("source", F.lit("rare"))
+    seen = cotraining.document_views(docs.where("doc_id < 300").union(rare), labels.where("doc_id < 200"), 150).cache()
+    sample = seen.where("label is not null").toPandas().sort_values("doc_id")
+    assert len(sample) == 150
+    free = seen.where("label is null")
+    views, every = cotraining._unpacked(sample["views"]), cotraining._unpacked(free.toPandas()["views"])
+    plain = cotraining.QualityModel(views, sample["label"].to_numpy(), lambda teachers, weights: cotraining.taught_sums(every, teachers, weights, 0.7))
+    models = [cotraining.QualityModel(views, sample["label"].to_numpy(), cotraining.summed_over(some, 0.7)) for some in (free, free.where("doc_id < 300"))]
+    for one, other in zip(plain.weights, models[0].weights, strict=True):
+        assert np.allclose(one, other, atol=1e-6)
+    assert np.abs(models[0].weights[1] - models[1].weights[1]).max() > 1e-3
+    seen.unpersist()
+
+
 def test_losses_equal_a_plain_count(spark, monkeypatch):
     texts = ["abcabc abd", "abab, x_1", None, "", " \t\n", "the cat. the hat", "abd abcabc the", "été 漢字 été", "the cat. the cat"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
