@@ -28,7 +28,5 @@ def read_series(spark: SparkSession, table: str, as_of=None, ttl_s: int = S.TTL_
     """Current rows (``uid, time, avg, written_at``), live at ``as_of`` when given."""
     log = (spark.read.option("basePath", table).parquet(table)
            .select("uid", "time", "avg", "written_at", "writer", "batch_id"))
-    resolved = S.resolve_versions(log)
-    if as_of is not None:
-        resolved = S.live(resolved, as_of, ttl_s)
+    resolved = S.resolve_versions(log) if as_of is None else S.current(log, as_of, ttl_s)
     return resolved.select("uid", "time", "avg", "written_at")

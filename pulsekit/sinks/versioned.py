@@ -65,10 +65,17 @@ def read_current(spark: SparkSession, table: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(path)
 
 
-def read_newest_batch(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete batch of a table in which every batch, ``batch_id=<n>``, holds the whole result."""
+def complete_folders(spark: SparkSession, table: str, prefix: str) -> dict[int, str]:
+    """Paths of the folders ``<prefix><n>`` of a table that were written to the end, by number."""
     fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return {}
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    found = {int(s.getPath().getName().removeprefix("batch_id=")): s.getPath() for s in fs.listStatus(root)
-             if s.getPath().getName().startswith("batch_id=") and fs.exists(marker(s.getPath(), "_SUCCESS"))}
-    return spark.read.parquet(found[max(found)].toString())
+    return {int(s.getPath().getName().removeprefix(prefix)): s.getPath().toString() for s in fs.listStatus(root)
+            if s.getPath().getName().startswith(prefix) and fs.exists(marker(s.getPath(), "_SUCCESS"))}
+
+
+def read_newest_batch(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete batch of a table in which every batch, ``batch_id=<n>``, holds the whole result."""
+    batches = complete_folders(spark, table, "batch_id=")
+    return spark.read.parquet(batches[max(batches)])

@@ -5,12 +5,16 @@ import glob
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pulsekit.operators import averages, messages as M, windows
 from pulsekit.operators.series import resolve_versions
 from pulsekit.plans import streams
 from pulsekit.sources.tables import MESSAGE_SCHEMA
+from pulsekit.sinks import upserts
+from pulsekit.sinks.rows import RowSink, read_committed
 from pulsekit.streaming import jobs, landing
 from pulsekit.streaming.topic import TopicSource, read_messages_stream
 import support
@@ -58,7 +62,7 @@ def test_window_stats_stream_equals_batch_across_restart(spark, scratch):
     folder, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
     _run_in_two_parts(spark, files, folder,
                       lambda msgs: jobs.start_window_stats(msgs, ck, export_table=out, available_now=True))
-    got = jobs.read_upserted(spark, out, ["id", "window_start"])
+    got = upserts.read_upserted(spark, out, ["id", "window_start"])
     want = windows.window_stats(M.typed_readings(src, keep=()))
     cols = ["window_start", "window_end", "id", "avg_hr", "max_hr", "min_hr"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -69,7 +73,7 @@ def test_window_sink_upserts_latest_values(spark, scratch):
     folder, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
     _run_in_two_parts(spark, files, folder,
                       lambda msgs: jobs.start_window_sink(msgs, out, ck, available_now=True))
-    got = jobs.read_upserted(spark, out, ["id", "window_start"])
+    got = upserts.read_upserted(spark, out, ["id", "window_start"])
     want = windows.window_records(M.typed_readings(src, keep=()))
     cols = ["id", "avg", "window_start", "window_end"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -173,16 +177,33 @@ def test_dedup_and_quarantine_streams(spark, scratch):
     assert joined.count() == quarantined.count()
 
 
-def test_foreach_writer_sees_every_row(spark, scratch):
+def test_row_sink_gets_every_closed_window_once(spark, scratch):
     src, files = _split_capture(spark, scratch)
-    folder, rows, ck = (os.path.join(scratch, x) for x in ("in", "rows", "ck"))
+    folder, out, rows = (os.path.join(scratch, x) for x in ("in", "out", "rows"))
     _feed(files, folder, len(files))
-    jobs.start_foreach_rows(read_messages_stream(spark, TopicSource(folder=folder)), rows, ck,
-                            available_now=True).awaitTermination()
-    seen = spark.read.json(os.path.join(rows, "*"))
-    assert {"partition_id", "epoch_id"} <= set(seen.columns)
-    want = windows.window_aggregate(M.typed_readings(src, keep=()))
-    assert seen.select("id", "window_start").distinct().count() == want.count()
+    messages = read_messages_stream(spark, TopicSource(folder=folder, per_trigger=1))
+    jobs.await_all(jobs.start_row_sink(messages, f"file://{rows}", f"{scratch}/ck1", available_now=True),
+                   jobs.start_window_stats(messages, f"{scratch}/ck2", export_table=out, lateness="2 minutes", available_now=True))
+    seen = read_committed(spark, f"file://{rows}")
+    assert {"partition_id", "epoch_id"} <= set(seen.columns) and seen.count() > 0
+    cols = ["id", "readings", "avg_hr", "max_hr", "min_hr"]
+    assert _rows(seen, cols) == _rows(spark.read.parquet(out), cols)
+
+
+def test_row_sink_shows_nothing_of_a_failed_batch(spark, scratch):
+    spark.range(100).repartition(4).write.parquet(f"{scratch}/in")
+    spark.dataSource.register(RowSink)
+
+    def run(id_):
+        rows = spark.readStream.schema("id long").parquet(f"{scratch}/in").select(id_.alias("id"))
+        rows.writeStream.format(RowSink.name()).option("path", f"file://{scratch}/rows").option(
+            "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(F.when(F.col("id") == 50, F.raise_error(F.lit("made up"))).otherwise(F.col("id")))
+    assert glob.glob(f"{scratch}/rows/rows/*") and not os.path.exists(f"{scratch}/rows/commits")
+    run(F.col("id"))
+    assert sorted(r["id"] for r in read_committed(spark, f"file://{scratch}/rows").collect()) == list(range(100))
 
 
 def test_lateness_stream_emits_closed_windows_with_bounded_state(spark, scratch):
@@ -228,7 +249,7 @@ def test_lagging_partitions_lose_no_message(spark, scratch):
                    jobs.start_batch_average(messages(), series, f"{scratch}/rejects", f"{scratch}/ck2", "10", available_now=True, interval=None))
     cols = ["window_start", "window_end", "id", "avg_hr", "max_hr", "min_hr"]
     want = _rows(windows.window_stats(M.typed_readings(src, keep=())), cols)
-    assert _rows(jobs.read_upserted(spark, out, ["id", "window_start"]), cols) == want == _rows(spark.table("lagging_windows"), cols)
+    assert _rows(upserts.read_upserted(spark, out, ["id", "window_start"]), cols) == want == _rows(spark.table("lagging_windows"), cols)
     got = resolve_versions(jobs.read_series_table(spark, series))
     assert _rows(got, ["uid", "time", "avg"]) == _rows(averages.batch_average(M.lenient_readings(src)), ["uid", "time", "avg"])
 
