@@ -77,10 +77,11 @@ def series_write_audit(spark: SparkSession, root: str) -> DataFrame:
 def series_compaction(spark: SparkSession, root: str, as_of: str = AS_OF, ttl_s: int = S.TTL_SECONDS,
                       table: str | None = None) -> DataFrame:
     """Rewrite the series table as a new version: winners only, expired rows
-    removed, each user's rows together and newest first. Returns the new
-    version as read back from storage."""
+    removed, each user's rows together and newest first, with a Bloom filter on
+    the user for reads of one. Returns the new version as read back from storage."""
     table = table or new_work_dir(spark, "series-compacted")
-    path = versioned.write_version(S.cluster_by_user(_current(spark, root, as_of, ttl_s)), table)
+    path = versioned.write_version(S.cluster_by_user(_current(spark, root, as_of, ttl_s)), table,
+                                  **{"parquet.bloom.filter.enabled#uid": "true"})
     return spark.read.parquet(path).select("uid", "time", "avg", "written_at")
 
 
