@@ -180,8 +180,9 @@ def prove(manifest: Manifest, leaves: DataFrame | None = None, checked: str = "d
         _requests, "block string, node_tree string, level int, place long")
     fetched = asked.join(manifest.nodes.withColumnRenamed("tree", "node_tree"), ["node_tree", "level", "place"])
     # ids go through pandas as text, which has a null of its own
-    proofs = blocks.select("block", F.col("doc_id").cast("string"), "place", "digest", F.col(checked).alias("checked"), "size", "rank", "trees").groupBy(
-        "block").cogroup(fetched.groupBy("block")).applyInPandas(
+    held = blocks.select("block", F.col("doc_id").cast("string"), "place", "digest", F.col(checked).alias("checked"), "size", "rank", "trees")
+    proofs = held.groupBy("block").cogroup(fetched.groupBy("block")).applyInPandas(
         _prove("checked"), "doc_id string, leaf string, subroot string, proof_sha256 string, folded_root string")
     root = F.lit(manifest.root).cast("string")
-    return proofs.select(F.col("doc_id").cast(leaves.schema["doc_id"].dataType), "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified"))
+    return proofs.select(F.col("doc_id").cast(leaves.schema["doc_id"].dataType), "leaf", "subroot", root.alias("root"),
+                         "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified"))
