@@ -4,6 +4,7 @@ file order or restarts."""
 import glob
 import os
 import shutil
+import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -279,3 +280,25 @@ def test_alerts_change_as_readings_arrive(spark, scratch):
     assert arrive(0, [("a", 10, 120), ("a", 11, 130), ("b", 10, 40), ("c", 10, 70), ("a", 20, 110)]) == {
         ("a", "high", 9, 13, 3, 130.0), ("a", "high", 19, 22, 2, 110.0), ("b", "low", 9, 12, 2, 40.0)}
     assert arrive(10, [("a", 20, 60), ("b", 12, 45)]) == {("a", "high", 9, 13, 3, 130.0), ("b", "low", 9, 14, 4, 40.0)}
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark):
+    """Small tables, the topic capture and the series table being folders of several files."""
+    root, given = tempfile.mkdtemp(prefix="pulsekit-test-"), support.data_root("sf0.001")
+    for path in glob.glob(f"{given}/*.parquet"):
+        name = os.path.basename(path)
+        if name in ("sensor_messages.parquet", "series_log.parquet"):
+            spark.read.parquet(path).repartition(3).write.parquet(f"{root}/{name}")
+        else:
+            shutil.copy(path, root)
+    return root
+
+
+@pytest.mark.parametrize("name", ["foreach_row_sink"])
+def test_streams_read_tables_of_several_files(spark, in_folders, name):
+    run = getattr(streams, name)
+    want = run(spark, support.data_root("sf0.001"))
+    columns = [c for c in want.columns if c not in ("epoch_id", "partition_id")]
+    assert want.count() > 0
+    assert _rows(run(spark, in_folders), columns) == _rows(want, columns)
