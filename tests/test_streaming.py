@@ -295,7 +295,7 @@ def in_folders(spark):
     return root
 
 
-@pytest.mark.parametrize("name", ["foreach_row_sink", "stream_dedup_messages", "landed_window_stats"])
+@pytest.mark.parametrize("name", ["foreach_row_sink", "stream_window_stats", "stream_dedup_messages", "landed_window_stats"])
 def test_streams_read_tables_of_several_files(spark, in_folders, name):
     run = getattr(streams, name)
     want = run(spark, support.data_root("sf0.001"))
