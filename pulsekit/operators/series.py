@@ -26,6 +26,10 @@ from pulsekit.functions.timefmt import MICROS, epoch_millis, floor_time, http_da
 TTL_SECONDS = 7200
 HISTORY_N = 400
 VERSION = ["written_at", "writer", "batch_id"]
+#: Probes of one user that meet the user's rows in one place.
+PROBES_PER_SHARE = 256
+#: Tasks per core over which probes are dealt.
+TASKS_PER_CORE = 8
 
 
 def _ts(value) -> F.Column:
@@ -186,15 +190,24 @@ def visible_at(intervals: DataFrame, probes: DataFrame, at_col: str,
     Intervals are at most ``ttl`` long, so each is copied into the one or two
     ``bucket_s`` buckets it overlaps; probes take their instant's bucket. The
     equi-join on ``(uid, bucket)`` is followed by the exact range test.
+
+    Every probe may see thousands of rows, so the join makes far more rows than it reads. The
+    probes of a user that many ask for are split into shares, each with a copy of the user's
+    intervals, and the number of tasks does not depend on how few bytes they read.
     """
     b = F.lit(bucket_s * MICROS)
+    tasks = TASKS_PER_CORE * probes.sparkSession.sparkContext.defaultParallelism
+    place = ["uid", "_b", "_share"]
     ib = intervals.withColumn(
         "_b", F.explode(F.sequence(F.floor(F.unix_micros("valid_from") / b).cast("long"),
                                    F.floor((F.unix_micros("valid_to") - 1) / b).cast("long"))))
     pb = probes.withColumn("_b", F.floor(F.unix_micros(at_col) / b).cast("long"))
-    joined = pb.join(ib, ["uid", "_b"])
+    shares = pb.groupBy("uid", "_b").agg(F.ceil(F.count(F.lit(1)) / PROBES_PER_SHARE).cast("int").alias("_shares"))
+    ib = ib.join(shares, ["uid", "_b"]).withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    pb = pb.join(shares, ["uid", "_b"]).withColumn("_share", F.pmod(F.xxhash64(*probes.columns), "_shares").cast("int"))
+    joined = pb.drop("_shares").repartition(tasks, *place).join(ib.drop("_shares").repartition(tasks, *place), place)
     return joined.where((F.col("valid_from") <= F.col(at_col)) & (F.col(at_col) < F.col("valid_to"))) \
-        .drop("_b", "valid_from", "valid_to")
+        .drop("_b", "_share", "valid_from", "valid_to")
 
 
 def write_audit(log: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from pulsekit.operators import directory as Dir, series as S, watchlist as W
 from pulsekit.sources.tables import NAME_LIST_SCHEMA, REQUEST_SCHEMA, SERIES_LOG_SCHEMA, WATCHLIST_SCHEMA
 
@@ -179,3 +181,17 @@ def test_feeds_merge_and_landed_readings(spark, scratch):
         f.write('{"id": "a", "time": "2024-01-01 10:00:00", "hr": 70}\n{"id": "a", "hr": "71"}\nnot json\n')
     got = {(r["id"], r["hr"], r["corrupt"]) for r in read_landed_readings(spark, folder, False).collect()}
     assert got == {(None, None, True), ("a", None, True), ("a", 70, False)}
+
+
+def test_many_requests_for_one_user_are_shared_out(spark):
+    """The rows of one user are matched in several tasks, and each request still sees all of them."""
+    at = dt.datetime(2024, 5, 6, 10, tzinfo=dt.timezone.utc)
+    intervals = spark.range(0, 5, 1, 1).select(
+        F.lit("user_1_1").alias("uid"), F.timestamp_seconds(F.col("id") * 2 + int(at.timestamp())).alias("time"), F.col("id").cast("int").alias("avg"),
+        F.lit(at).alias("valid_from"), F.lit(at + dt.timedelta(hours=1)).alias("valid_to"))
+    asked = S.PROBES_PER_SHARE * 8
+    probes = spark.range(0, asked, 1, 1).select(F.col("id").alias("request_id"), F.lit("user_1_1").alias("uid"), F.lit(at).alias("requested_at"))
+    seen = S.visible_at(intervals, probes, "requested_at").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(seen) > 1 and sum(r["count"] for r in seen) == asked * 5
+    newest = W.latest_at_requests(probes, intervals)
+    assert newest.count() == asked and [r.hr for r in newest.select("hr").distinct().collect()] == [4]
