@@ -19,15 +19,12 @@ def plain_form(names: pd.Series) -> pd.Series:
     return names.map(plain, na_action="ignore")
 
 
-def _pieces(text: Column, length: Column, most: int, shifts: range) -> Column:
-    """Where the ``most`` + 1 pieces of a text of that ``length`` lie in ``text``, moved by each of the ``shifts``."""
-    def piece(i: int, shift: int) -> Column:
-        start, end = F.floor(length * i / (most + 1)), F.floor(length * (i + 1) / (most + 1))
-        at = start + shift
-        inside = (at >= 0) & (end + shift <= F.length(text))
-        return F.when(inside, F.struct(length.cast("int").alias("length"), F.lit(i).alias("piece"), F.substring(
-            text, (at + 1).cast("int"), (end - start).cast("int")).alias("part")))
-    return F.array(*[piece(i, s) for i in range(most + 1) for s in shifts])
+def _piece(text: Column, length: Column, most: int, i: int, shift: int = 0) -> Column:
+    """Piece ``i`` of the ``most`` + 1 pieces of a text of that ``length``, where it lies in ``text`` if moved by ``shift``."""
+    start, end = F.floor(length * i / (most + 1)), F.floor(length * (i + 1) / (most + 1))
+    inside = (start + shift >= 0) & (end + shift <= F.length(text))
+    return F.when(inside, F.struct(length.cast("int").alias("length"), F.lit(i).alias("piece"), F.substring(
+        text, (start + shift + 1).cast("int"), (end - start).cast("int")).alias("part")))
 
 
 def suggest(unknown: DataFrame, known: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -37,17 +34,18 @@ def suggest(unknown: DataFrame, known: DataFrame, max_distance: int = 3) -> Data
     in code-point order wins a tie, and both columns are null beyond ``max_distance``. ``unknown``
     has one row per ``name``.
 
-    A known name is cut into one piece more than there may be edits, so at least one piece is
-    left whole and moved by no more places than that. Names meet by their pieces alone.
+    A known name is cut into one piece more than there may be edits. Some piece ``i`` is then left
+    whole with at most ``i`` edits before it and at most ``max_distance - i`` after it, which bounds
+    how far it can have moved. Names meet by these pieces alone, and a pair is judged where it meets.
+    The pieces of ``known`` go to every task, since those of ``unknown`` are many more than its rows.
     """
-    asked = unknown.select("name", plain_form("name").alias("plain"))
     listed = known.select(F.col("name").alias("suggestion")).distinct().withColumn("close", plain_form("suggestion"))
-    whole = F.explode(F.array_distinct(_pieces(F.col("close"), F.length("close"), max_distance, range(1))))
-    moved = F.explode(F.array_distinct(F.array_compact(F.concat(*[
-        _pieces(F.col("plain"), F.length("plain") + change, max_distance, range(-max_distance, max_distance + 1))
-        for change in range(-max_distance, max_distance + 1)]))))
-    met = asked.select("name", "plain", moved.alias("at")).join(listed.select("suggestion", "close", whole.alias("at")), "at").select(
-        "name", "plain", "suggestion", "close").distinct()
-    edits = F.levenshtein("plain", "close", max_distance)
-    best = met.withColumn("distance", edits).where("distance >= 0").groupBy("name").agg(F.min(F.struct("distance", "suggestion")).alias("best"))
-    return unknown.join(best, "name", "left").select(*unknown.columns, "best.suggestion", "best.distance")
+    whole = [_piece(F.col("close"), F.length("close"), max_distance, i) for i in range(max_distance + 1)]
+    moved = [_piece(F.col("plain"), F.length("plain") - shift - rest, max_distance, i, shift) for i in range(max_distance + 1)
+             for shift in range(-i, i + 1) for rest in range(i - max_distance, max_distance - i + 1)]
+    asked = unknown.withColumn("plain", plain_form("name")).withColumn("at", F.explode_outer(F.array_distinct(F.array_compact(F.array(*moved)))))
+    met = asked.join(F.broadcast(listed.select("suggestion", "close", F.explode(F.array(*whole)).alias("at"))), "at", "left")
+    distance = F.levenshtein("plain", "close", max_distance)
+    best = met.select(*unknown.columns, "suggestion", distance.alias("distance")).groupBy(*unknown.columns).agg(
+        F.min(F.when(F.col("distance") >= 0, F.struct("distance", "suggestion"))).alias("best"))
+    return best.select(*unknown.columns, "best.suggestion", "best.distance")

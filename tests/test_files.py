@@ -83,3 +83,11 @@ def test_suggestions_equal_all_pairs(spark):
         expected[name] = (best, distance) if distance <= 3 else (None, None)
     found = suggest(spark.createDataFrame([(a, 1) for a in asked], "name string, requests int"), spark.createDataFrame([(k,) for k in known], "name string"))
     assert {r["name"]: (r["suggestion"], r["distance"]) for r in found.collect()} == expected
+
+
+def test_only_known_names_are_sent_to_every_task(spark):
+    asked = spark.createDataFrame([("Jon Smith", 1)], "name string, requests int")
+    plan = suggest(asked, spark.createDataFrame([("John Smith",)], "name string"))
+    assert [tuple(r) for r in plan.collect()] == [("Jon Smith", 1, "John Smith", 1)]
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Join ") == 1 and "rightHint=(strategy=broadcast)" in text
