@@ -4,6 +4,9 @@ import datetime as dt
 import random
 import statistics
 
+from pyspark.sql import functions as F
+
+from pulsekit.functions.decode import encode_reading
 from pulsekit.operators import anomaly, ingest, lateness
 from pulsekit.sources.tables import SENSOR_LOG_SCHEMA
 
@@ -25,6 +28,15 @@ def test_log_lines_classified(spark):
     assert msgs.count() == 9 and {r["key"] for r in msgs.collect()} == {"1"}
 
 
+def test_messages_of_few_log_lines_are_made_by_many_tasks(spark):
+    logs = spark.createDataFrame([("x/subject103.dat", 60 * i, f"1 0 {60 + i}") for i in range(100)], SENSOR_LOG_SCHEMA).coalesce(1)
+    sent = ingest.fan_out(ingest.log_readings(logs), users_per_group=12)
+    assert sent.select(F.spark_partition_id()).distinct().count() > 10
+    same = F.col("value") == encode_reading(F.col("id"), F.col("time"), F.col("hr"))
+    assert sent.where(same).select("id", "time", "hr").distinct().count() == sent.count() == 1200
+    assert {r["id"] for r in sent.select("id").distinct().collect()} == {f"user_3_{n}" for n in range(12)}
+
+
 def _readings(spark, rows):
     return spark.createDataFrame(rows, "partition int, offset long, id string, hr int, time timestamp, "
                                        "arrival_ts timestamp")
