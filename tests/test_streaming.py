@@ -10,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pulsekit.functions.decode import encode_reading
 from pulsekit.operators import averages, messages as M, windows
 from pulsekit.operators.series import resolve_versions
 from pulsekit.plans import streams
 from pulsekit.sources.tables import MESSAGE_SCHEMA
 from pulsekit.sinks import upserts
 from pulsekit.sinks.rows import RowSink, read_committed
+from pulsekit.sinks.versioned import read_newest_batch
 from pulsekit.streaming import jobs, landing
-from pulsekit.streaming.topic import TopicSource, read_messages_stream
+from pulsekit.streaming.topic import TopicSource, publish, read_messages_stream
 import support
 
 PARTS = 4
@@ -302,3 +304,16 @@ def test_streams_read_tables_of_several_files(spark, in_folders, name):
     columns = [c for c in want.columns if c not in ("epoch_id", "partition_id")]
     assert want.count() > 0
     assert _rows(run(spark, in_folders), columns) == _rows(want, columns)
+
+
+def test_a_topic_without_copies_leaves_only_windows_in_the_state(spark, scratch):
+    readings = spark.createDataFrame([(f"u{i % 3}", i) for i in range(90)], "id string, hr int").select(
+        "id", "hr", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("hr")).alias("time"))
+    publish(readings.select(F.lit("sensor").alias("topic"), F.col("id").alias("key"), encode_reading(
+        F.col("id"), F.col("time"), F.col("hr")).alias("value")), folder=f"{scratch}/topic")
+    query = jobs.start_window_stats(read_messages_stream(spark, TopicSource(folder=f"{scratch}/topic")), f"{scratch}/ck", f"{scratch}/out",
+                                    redelivered=False, available_now=True)
+    query.awaitTermination()
+    assert [len(p["stateOperators"]) for p in query.recentProgress if p["numInputRows"]] == [1]
+    cols = ["window_start", "id", "avg_hr", "max_hr", "min_hr"]
+    assert _rows(read_newest_batch(spark, f"{scratch}/out"), cols) == _rows(windows.window_stats(readings), cols)
