@@ -99,3 +99,11 @@ def test_only_one_whole_object_is_a_reading(spark):
     found = M.decode(rows, ["n"], M.typed_fields(with_corrupt=True)).orderBy("n").collect()
     assert [r["hr"] for r in found] == [70, 70] + [None] * 6
     assert [r["corrupt"] for r in found] == [False, False] + [True] * 6
+
+
+def test_many_messages_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(M, "MESSAGES_PER_TASK", 20)
+    msgs = _msgs(spark, [f'{{"id": "user_1_{i}", "time": "2024-05-06 09:00:00", "hr": 60}}' for i in range(400)])
+    readings = M.typed_readings(msgs.unionAll(msgs).coalesce(1))
+    assert readings.count() == 400
+    assert readings.select(F.spark_partition_id()).distinct().count() > 20
