@@ -7,7 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from pulsekit.functions.decode import encode_reading
-from pulsekit.operators import anomaly, ingest, lateness
+from pulsekit.operators import anomaly, ingest, lateness, spans
 from pulsekit.sources.tables import SENSOR_LOG_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
@@ -102,3 +102,12 @@ def test_robust_model_matches_exact_median(spark):
         assert model[uid]["n"] == len(hrs)
     scored = anomaly.robust_scores(df, anomaly.robust_model(df))
     assert scored.count() == len(rows)
+
+
+def test_spans_go_on_over_stretches(spark):
+    gaps = [0] + [120] * 40 + [121] + [119] * 20 + [5000, 0]
+    seconds = [sum(gaps[:i + 1]) for i in range(len(gaps))]
+    rows = [(0, i, "a", 60 + i, T0 + dt.timedelta(seconds=s), T0) for i, s in enumerate(seconds)]
+    got = sorted((r["span_start"], r["span_end"], r["readings"], r["avg_hr"]) for r in spans.continuous_spans(_readings(spark, rows)).collect())
+    at = [r[4] for r in rows]
+    assert got == [(at[0], at[40], 41, 80.0), (at[41], at[61], 21, 111.0), (at[62], at[63], 2, 122.5)]
