@@ -1,13 +1,14 @@
 """Per-user anomaly scoring of heart-rate readings.
 
 Three scorers, each planned so that no user's readings have to sit in one
-task (a single device can send a large share of all messages):
+task (a single device can send a large share of all messages). Readings are
+put in order within spans of ``SPAN_S`` seconds of one user:
 
 * ``zscore`` - distance from the same user's readings in the preceding ten
-  minutes. Readings are first reduced to per-``(id, second)`` sums, a
-  table bounded by the time span rather than the data volume; the trailing
-  ten-minute sums are a range window over that table, joined back on
-  ``(id, time)``. Variance is taken from exact integer sums.
+  minutes. Each span also holds the last ten minutes of the one before it.
+  What came in ten minutes is the difference of two running sums, so it costs
+  the same however many readings they hold. Variance is taken from exact
+  integer sums.
 * ``ewma`` - an exponentially weighted moving average carried reading by
   reading. Each reading gets its position ``seq`` within its user; the
   sequence is cut into blocks of ``W`` readings, where ``W`` is the point
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PRIOR_S = 600
@@ -32,29 +33,30 @@ Z_LIMIT = 3.0
 ALPHA = 0.2
 ORDER = ("time", "partition", "offset")
 #: Seconds of a user that one window looks through.
-SPAN_S = 3600
+SPAN_S = 1800
+#: Squares of rates are summed in two parts, as their sum may pass 64 bits.
+HALF = 2 ** 31
 
 
 def zscore(readings: DataFrame, prior_s: int = PRIOR_S, min_prior: int = MIN_PRIOR,
            z_limit: float = Z_LIMIT) -> DataFrame:
     """Each reading with ``n_prior``, ``z`` and ``anomaly`` against the
     user's readings in ``[t - prior_s, t)``."""
-    hr = F.col("hr").cast("long")
-    per_sec = (readings.groupBy("id", "time")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum(hr).alias("_s1"), F.sum((hr * hr).cast("decimal(38,0)")).alias("_s2"))
-               .withColumn("_sec", F.unix_seconds("time")))
-    # a user's seconds are cut into spans, each of which also holds the end of the one before it
     span = max(SPAN_S, prior_s)
-    own = F.floor(F.col("_sec") / span)
-    per_sec = per_sec.withColumn("_own", own).withColumn("_span", F.explode(
+    own, square = F.floor(F.col("_sec") / span), F.col("hr").cast("long") * F.col("hr")
+    placed = readings.withColumn("_sec", F.unix_seconds("time")).withColumn("_own", own).withColumn("_span", F.explode(
         F.when(F.pmod("_sec", F.lit(span)) >= span - prior_s, F.array(own, own + 1)).otherwise(F.array(own))))
-    w = Window.partitionBy("id", "_span").orderBy("_sec").rangeBetween(-prior_s, -1)
-    prior = per_sec.select("id", "time", "_own", "_span",
-                           F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("n_prior"),
-                           F.sum("_s1").over(w).alias("_p1"), F.sum("_s2").over(w).alias("_p2")).where("_span = _own").drop("_own", "_span")
-    joined = readings.join(prior, ["id", "time"])
+    by_time = Window.partitionBy("id", "_span").orderBy("_sec")
+    before, too_old = (by_time.rangeBetween(Window.unboundedPreceding, -s) for s in (1, prior_s + 1))
+
+    def prior(value: Column) -> Column:
+        return F.coalesce(F.sum(value).over(before), F.lit(0)) - F.coalesce(F.sum(value).over(too_old), F.lit(0))
+
+    joined = placed.select("partition", "offset", "id", "time", "hr", "_own", "_span", prior(F.lit(1)).alias("n_prior"),
+                           prior(F.col("hr").cast("long")).alias("_p1"), prior(F.floor(square / HALF)).alias("_high"),
+                           prior(square % HALF).alias("_low")).where("_span = _own")
     n = F.col("n_prior").cast("decimal(38,0)")
-    p1, p2 = F.col("_p1").cast("decimal(38,0)"), F.col("_p2").cast("decimal(38,0)")
+    p1, p2 = F.col("_p1").cast("decimal(38,0)"), F.col("_high").cast("decimal(38,0)") * HALF + F.col("_low")
     spread = n * p2 - p1 * p1      # n^2 * population variance, exact
     usable = (F.col("n_prior") >= min_prior) & (spread > 0)
     z = F.when(usable, (F.col("hr").cast("double") * n.cast("double") - p1.cast("double"))

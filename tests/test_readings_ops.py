@@ -104,6 +104,14 @@ def test_robust_model_matches_exact_median(spark):
     assert scored.count() == len(rows)
 
 
+def test_zscore_sums_squares_beyond_64_bits(spark):
+    top = 2 ** 31 - 1
+    rows = [(0, i, "a", top - i % 2, T0 + dt.timedelta(seconds=i), T0) for i in range(40)]
+    got = {r["offset"]: r for r in anomaly.zscore(_readings(spark, rows)).collect()}
+    # of the 39 readings before it, 20 are top and 19 are one less, as it is
+    assert got[39]["n_prior"] == 39 and abs(got[39]["z"] + (20 / 19) ** 0.5) < 1e-5
+
+
 def test_spans_go_on_over_stretches(spark):
     gaps = [0] + [120] * 40 + [121] + [119] * 20 + [5000, 0]
     seconds = [sum(gaps[:i + 1]) for i in range(len(gaps))]
