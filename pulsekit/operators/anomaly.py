@@ -10,12 +10,8 @@ put in order within spans of ``SPAN_S`` seconds of one user:
   the same however many readings they hold. Variance is taken from exact
   integer sums.
 * ``ewma`` - an exponentially weighted moving average carried reading by
-  reading. Each reading gets its position ``seq`` within its user; the
-  sequence is cut into blocks of ``W`` readings, where ``W`` is the point
-  after which a weight ``(1 - alpha) ** W`` is below double precision. A
-  reading's value is its block's running weighted sum plus the previous
-  block's final value carried forward; older blocks contribute less than
-  one unit in the last place and are omitted.
+  reading. Within a span it starts from nothing; the value at the end of the
+  spans before it is then carried forward from one row per span.
 * ``robust_model`` - per-user median and median absolute deviation from
   mergeable quantile sketches, scoring each reading by its robust z-score.
 """
@@ -27,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsekit.session import materialize
+
 PRIOR_S = 600
 MIN_PRIOR = 5
 Z_LIMIT = 3.0
@@ -65,61 +63,47 @@ def zscore(readings: DataFrame, prior_s: int = PRIOR_S, min_prior: int = MIN_PRI
                          F.coalesce(F.abs(z) > z_limit, F.lit(False)).alias("anomaly"))
 
 
-def sequence(readings: DataFrame, key: str = "id", order=ORDER) -> DataFrame:
-    """Add ``seq`` (1-based position within ``key`` by ``order``).
-
-    The position is the count of the key's readings in earlier seconds (a
-    prefix sum over the per-second count table, within hours and then over
-    their totals) plus the rank within the second.
-    """
-    t, rest = order[0], list(order[1:])
-    per_t = readings.groupBy(key, t).agg(F.count(F.lit(1)).alias("_c"))
-    per_t = per_t.withColumn("_span", F.floor(F.unix_seconds(t) / SPAN_S))
-    of_key, of_span = Window.partitionBy(key).orderBy("_span"), Window.partitionBy(key, "_span").orderBy(t)
-    spans = per_t.groupBy(key, "_span").agg(F.sum("_c").alias("_n")).select(
-        key, "_span", (F.sum("_n").over(of_key) - F.col("_n")).alias("_earlier"))
-    base = per_t.withColumn("_inside", F.sum("_c").over(of_span) - F.col("_c")).join(spans, [key, "_span"]).select(
-        key, t, (F.col("_earlier") + F.col("_inside")).alias("_base"))
-    w_in = Window.partitionBy(key, t).orderBy(*rest)
-    ranked = readings.withColumn("_r", F.row_number().over(w_in))
-    return ranked.join(base, [key, t]).withColumn("seq", (F.col("_base") + F.col("_r")).cast("long")) \
-        .drop("_base", "_r")
-
-
 def block_length(alpha: float, eps: float = 1e-27) -> int:
     """Readings after which an older reading's weight falls below ``eps``."""
     return max(1, math.ceil(math.log(eps) / math.log(1.0 - alpha)))
 
 
+def _from_span_start(readings: DataFrame, alpha: float, block: int, key: str) -> DataFrame:
+    """Add ``_span``, the position ``_k`` in it and ``_local``, the average as if it stood at 0 before the span.
+
+    Weights are taken relative to the start of a block of readings, as over a whole span they
+    would leave the range of a double.
+    """
+    decay = F.lit(1.0 - alpha)
+    numbered = readings.withColumn("_span", F.floor(F.unix_seconds("time") / SPAN_S)).withColumn(
+        "_k", F.row_number().over(Window.partitionBy(key, "_span").orderBy(*ORDER)))
+    placed = numbered.withColumn("_b", F.floor((F.col("_k") - 1) / block)).withColumn("_o", F.pmod(F.col("_k") - 1, F.lit(block)))
+    in_block = Window.partitionBy(key, "_span", "_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key, "_span").orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, -1)
+    summed = F.sum(F.lit(alpha) * F.col("hr") * F.pow(decay, -F.col("_o"))).over(in_block) * F.pow(decay, F.col("_o"))
+    block_end = F.last(F.when(F.col("_o") == block - 1, F.col("_local")), ignorenulls=True).over(before)
+    return placed.withColumn("_local", summed).withColumn("_before", F.coalesce(block_end, F.lit(0.0))).withColumn(
+        "_local", F.col("_local") + F.col("_before") * F.pow(decay, F.col("_o") + 1)).drop("_b", "_o", "_before")
+
+
 def ewma(readings: DataFrame, alpha: float = ALPHA, key: str = "id") -> DataFrame:
     """Each reading with ``seq`` and ``ewma``: ``s1 = hr1``,
     ``sk = alpha * hrk + (1 - alpha) * s(k-1)``, to nine decimals.
 
     Rounding keeps the average of equal rates equal to them."""
-    seq = sequence(readings, key)
-    hr = F.col("hr").cast("double")
-    if alpha >= 1.0:
-        return seq.withColumn("ewma", hr)
-    if alpha <= 0.0:
-        first = seq.where(F.col("seq") == 1).select(key, hr.alias("ewma"))
-        return seq.join(first, key)
-    decay = 1.0 - alpha
-    blk = block_length(alpha)
-    k0 = F.col("seq") - 1
-    df = seq.withColumn("_b", F.floor(k0 / blk).cast("long")).withColumn("_o", F.pmod(k0, F.lit(blk)))
-    # Weight of each reading inside its block, relative to the block start;
-    # the user's first reading enters with weight 1 instead of alpha.
-    coef = F.when(F.col("seq") == 1, F.lit(1.0)).otherwise(F.lit(alpha))
-    df = df.withColumn("_u", coef * hr * F.pow(F.lit(decay), -F.col("_o").cast("double")))
-    w_run = Window.partitionBy(key, "_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_local", F.sum("_u").over(w_run) * F.pow(F.lit(decay), F.col("_o").cast("double")))
-    ends = (df.groupBy(key, "_b")
-            .agg(F.sum(F.col("_u") * F.lit(decay ** (blk - 1))).alias("_end"))
-            .select(key, (F.col("_b") + 1).alias("_b"), "_end"))
-    carried = F.coalesce(F.col("_end"), F.lit(0.0)) * F.pow(F.lit(decay), (F.col("_o") + 1).cast("double"))
-    return (df.join(ends, [key, "_b"], "left")
-            .withColumn("ewma", F.round(F.col("_local") + carried, 9))
-            .drop("_b", "_o", "_u", "_local", "_end"))
+    alpha = min(max(alpha, 0.0), 1.0)
+    decay, block = F.lit(1.0 - alpha), block_length(alpha) if 0.0 < alpha < 1.0 else 1
+    rows = materialize(_from_span_start(readings, alpha, block, key))
+    spans = rows.groupBy(key, "_span").agg(F.max("_k").alias("_n"), F.max_by("_local", "_k").alias("_end"), F.min_by("hr", "_k").alias("_hr"))
+    along = Window.partitionBy(key).orderBy("_span")
+    # a span holds a reading at least, so what is more than a block of spans ago has no weight
+    carried = spans.select(
+        key, "_span", F.coalesce(F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.first("_hr").over(along).cast("double").alias("_first"),
+        F.collect_list(F.struct("_n", "_end")).over(along.rowsBetween(-block, -1)).alias("_ends")).select(
+        key, "_span", "_earlier", F.aggregate("_ends", F.col("_first"), lambda s, e: e["_end"] + s * F.pow(decay, e["_n"])).alias("_start"))
+    return rows.join(carried, [key, "_span"]).withColumn("seq", F.col("_earlier") + F.col("_k")).withColumn(
+        "ewma", F.round(F.col("_local") + F.col("_start") * F.pow(decay, F.col("_k")), 9)).drop("_span", "_k", "_local", "_earlier", "_start")
 
 
 def robust_model(readings: DataFrame, key: str = "id", accuracy: int = 10000) -> DataFrame:

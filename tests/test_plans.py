@@ -43,3 +43,10 @@ def test_history_limits_before_shuffle(spark):
     df = series.series_history(spark, support.data_root("sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job, joins", [(readings.hr_anomaly_zscore, 0), (readings.session_gaps, 0), (readings.hr_ewma, 1)],
+                         ids=lambda x: getattr(x, "__name__", None))
+def test_readings_are_not_joined_to_themselves(spark, job, joins):
+    plan = _plan(job(spark, support.data_root("sf0.001"))).partition("== Initial Plan ==")[0]
+    assert plan.count("Join ") == joins, plan

@@ -112,6 +112,19 @@ def test_zscore_sums_squares_beyond_64_bits(spark):
     assert got[39]["n_prior"] == 39 and abs(got[39]["z"] + (20 / 19) ** 0.5) < 1e-5
 
 
+def test_ewma_is_carried_over_sparse_and_dense_spans(spark):
+    gaps = [1] * 700 + [4000] * 5 + [1] * 3 + [90000] + [2] * 400
+    time, rows = T0, []
+    for i, gap in enumerate(gaps):
+        time += dt.timedelta(seconds=gap)
+        rows.append((0, i, "a", 60 + i * 7 % 50, time, time))
+    got = sorted(anomaly.ewma(_readings(spark, rows)).collect(), key=lambda r: r["offset"])
+    want = float(rows[0][3])
+    for i, r in enumerate(got):
+        want = 0.2 * rows[i][3] + 0.8 * want
+        assert r["seq"] == i + 1 and abs(r["ewma"] - want) < 1e-8
+
+
 def test_spans_go_on_over_stretches(spark):
     gaps = [0] + [120] * 40 + [121] + [119] * 20 + [5000, 0]
     seconds = [sum(gaps[:i + 1]) for i in range(len(gaps))]
