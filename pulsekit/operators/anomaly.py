@@ -13,7 +13,7 @@ put in order within spans of ``SPAN_S`` seconds of one user:
   reading. Within a span it starts from nothing; the value at the end of the
   spans before it is then carried forward from one row per span.
 * ``robust_model`` - per-user median and median absolute deviation from
-  mergeable quantile sketches, scoring each reading by its robust z-score.
+  how often a user had each rate, scoring each reading by its robust z-score.
 """
 
 from __future__ import annotations
@@ -106,13 +106,20 @@ def ewma(readings: DataFrame, alpha: float = ALPHA, key: str = "id") -> DataFram
         "ewma", F.round(F.col("_local") + F.col("_start") * F.pow(decay, F.col("_k")), 9)).drop("_span", "_k", "_local", "_earlier", "_start")
 
 
-def robust_model(readings: DataFrame, key: str = "id", accuracy: int = 10000) -> DataFrame:
+def _lower_median(counts: DataFrame, value: str, key: str) -> DataFrame:
+    """Per key, how many readings ``counts`` stand for and the lower median of ``value``."""
+    up_to = F.sum("_n").over(Window.partitionBy(key).orderBy(value))
+    whole = F.sum("_n").over(Window.partitionBy(key))
+    return counts.select(key, value, up_to.alias("_up_to"), whole.alias("n")).where(F.col("_up_to") * 2 >= F.col("n")) \
+        .groupBy(key).agg(F.first("n").alias("n"), F.min(value).alias(value))
+
+
+def robust_model(readings: DataFrame, key: str = "id") -> DataFrame:
     """Per-user median and median absolute deviation of heart rate."""
-    med = readings.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
-                                    F.percentile_approx("hr", 0.5, accuracy).alias("median_hr"))
-    dev = readings.join(med, key).select(key, F.abs(F.col("hr") - F.col("median_hr")).alias("_d"))
-    mad = dev.groupBy(key).agg(F.percentile_approx("_d", 0.5, accuracy).alias("mad_hr"))
-    return med.join(mad, key)
+    counts = readings.groupBy(key, "hr").agg(F.count(F.lit(1)).alias("_n"))
+    median = _lower_median(counts, "hr", key).withColumnRenamed("hr", "median_hr")
+    off = counts.join(median, key).select(key, F.abs(F.col("hr") - F.col("median_hr")).alias("mad_hr"), "_n")
+    return median.join(_lower_median(off, "mad_hr", key).drop("n"), key)
 
 
 def robust_scores(readings: DataFrame, model: DataFrame, key: str = "id", limit: float = 3.5) -> DataFrame:

@@ -125,6 +125,12 @@ def test_ewma_is_carried_over_sparse_and_dense_spans(spark):
         assert r["seq"] == i + 1 and abs(r["ewma"] - want) < 1e-8
 
 
+def test_median_of_many_different_rates_is_exact(spark):
+    df = spark.range(200_001).select(F.lit("a").alias("id"), F.pmod(F.col("id") * 7919, F.lit(200_001)).cast("int").alias("hr"))
+    model = anomaly.robust_model(df).collect()
+    assert [(r["n"], r["median_hr"], r["mad_hr"]) for r in model] == [(200_001, 100_000, 50_000)]
+
+
 def test_spans_go_on_over_stretches(spark):
     gaps = [0] + [120] * 40 + [121] + [119] * 20 + [5000, 0]
     seconds = [sum(gaps[:i + 1]) for i in range(len(gaps))]
