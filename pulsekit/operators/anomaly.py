@@ -106,20 +106,18 @@ def ewma(readings: DataFrame, alpha: float = ALPHA, key: str = "id") -> DataFram
         "ewma", F.round(F.col("_local") + F.col("_start") * F.pow(decay, F.col("_k")), 9)).drop("_span", "_k", "_local", "_earlier", "_start")
 
 
-def _lower_median(counts: DataFrame, value: str, key: str) -> DataFrame:
-    """Per key, how many readings ``counts`` stand for and the lower median of ``value``."""
-    up_to = F.sum("_n").over(Window.partitionBy(key).orderBy(value))
-    whole = F.sum("_n").over(Window.partitionBy(key))
-    return counts.select(key, value, up_to.alias("_up_to"), whole.alias("n")).where(F.col("_up_to") * 2 >= F.col("n")) \
-        .groupBy(key).agg(F.first("n").alias("n"), F.min(value).alias(value))
+def _with_lower_median(counts: DataFrame, value: str, name: str, key: str) -> DataFrame:
+    """Add ``name``, the lower median of ``value`` over the ``n`` readings of the key that ``counts`` stand for."""
+    whole = Window.partitionBy(key)
+    summed = counts.withColumn("_up_to", F.sum("_n").over(whole.orderBy(value))).withColumn("n", F.sum("_n").over(whole))
+    return summed.withColumn(name, F.min(F.when(F.col("_up_to") * 2 >= F.col("n"), F.col(value))).over(whole)).drop("_up_to")
 
 
 def robust_model(readings: DataFrame, key: str = "id") -> DataFrame:
     """Per-user median and median absolute deviation of heart rate."""
     counts = readings.groupBy(key, "hr").agg(F.count(F.lit(1)).alias("_n"))
-    median = _lower_median(counts, "hr", key).withColumnRenamed("hr", "median_hr")
-    off = counts.join(median, key).select(key, F.abs(F.col("hr") - F.col("median_hr")).alias("mad_hr"), "_n")
-    return median.join(_lower_median(off, "mad_hr", key).drop("n"), key)
+    centred = _with_lower_median(counts, "hr", "median_hr", key).withColumn("_off", F.abs(F.col("hr") - F.col("median_hr")))
+    return _with_lower_median(centred, "_off", "mad_hr", key).select(key, "n", "median_hr", "mad_hr").distinct()
 
 
 def robust_scores(readings: DataFrame, model: DataFrame, key: str = "id", limit: float = 3.5) -> DataFrame:
