@@ -71,6 +71,28 @@ def test_visible_at_equals_replaying_the_log(spark):
         assert got.get(i, {}) == _brute_visible(rows, uid, r, 3600), i
 
 
+def test_history_chooses_from_few_points_however_many_are_live(spark):
+    """Points come late, out of order and rewritten; of some 1,000 that are live, the newest five are asked for."""
+    rng = random.Random(11)
+    rows = []
+    for k in range(1500):
+        time = t(10, 0) + dt.timedelta(seconds=2 * k)
+        written = time + dt.timedelta(seconds=rng.choice([1, 1, 1, 2, 5, 900] if k % 9 == 0 else [1, 2]))
+        rows.append(("a" if k % 50 else "b", time, rng.choice([None, 60, 61]), written, "w0", k))
+        if rng.random() < 0.05:
+            rows.append((*rows[-1][:2], 62, written + dt.timedelta(seconds=rng.choice([0, 3, 600, 4000])), "w1", k))
+    probes = [(i, rng.choice("ab"), t(10, 0) + dt.timedelta(seconds=rng.randrange(0, 8000, 7))) for i in range(80)]
+    asked = spark.createDataFrame(probes, "request_id long, uid string, requested_at timestamp")
+    intervals = S.validity_intervals(_log(spark, rows), 3600)
+    got = {}
+    for r in W.history_at_requests(asked, intervals, 5).orderBy("request_id", "rank").collect():
+        got.setdefault(r["request_id"], []).append((r["time"], r["avg"]))
+    for i, uid, r in probes:
+        assert got.get(i, []) == sorted(_brute_visible(rows, uid, r, 3600).items(), reverse=True)[:5], i
+    met = S.visible_at(S.while_among_newest(intervals, 5), asked, "requested_at").count()
+    assert met * 5 < S.visible_at(intervals, asked, "requested_at").count()
+
+
 def test_chart_feed_equals_replay(spark):
     """Pages load a chart and poll it; some points are rewritten later, some requests come before any point."""
     rng = random.Random(5)
